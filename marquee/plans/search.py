@@ -19,6 +19,9 @@ from marquee.session import work_root
 from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
+# Bump when the layout or content of the materialized index changes.
+INDEX_VERSION = 2
+
 
 def write_search_index(docs: DataFrame, path: str) -> None:
     postings = PO.build_postings(docs)
@@ -46,7 +49,7 @@ def index_for_docs(spark: SparkSession, docs: DataFrame, path: str) -> Q.SearchI
 def collection_index(spark: SparkSession, root: str, name: str = "movies_index") -> Q.SearchIndex:
     """The search index of a stored collection, materialized once per input."""
     src = table_path(root, name)
-    path = f"{work_root(spark)}/search_index/{name}-{files.fingerprint(spark, src)}"
+    path = f"{work_root(spark)}/search_index/v{INDEX_VERSION}-{name}-{files.fingerprint(spark, src)}"
     return index_for_docs(spark, read_index(spark, root, name), path)
 
 
