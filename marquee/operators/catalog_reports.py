@@ -70,10 +70,19 @@ def multi_role_credits(person_film_work: DataFrame, person: DataFrame) -> DataFr
             .where(F.size("roles") >= 2))
 
 
+# Versions of one film order by modified, then exported_at; rows still tied are
+# ordered by their remaining columns so every job picks the same one.
+VERSION_ORDER = ("modified", "exported_at", "title", "description", "rating", "type", "created")
+
+
+def version_order():
+    return F.when(F.col("modified").isNotNull(), F.struct(*VERSION_ORDER))
+
+
 def latest_versions(updates: DataFrame) -> DataFrame:
     """Newest exported version of each film: greatest modified, then latest
     exported_at; ``versions`` counts all of the film's export rows."""
-    order = F.when(F.col("modified").isNotNull(), F.struct("modified", "exported_at"))
+    order = version_order()
     row = F.struct(*[F.col(c) for c in S.FILM_COLUMNS + ("exported_at",)])
     agg = (updates.groupBy("id")
            .agg(F.max_by(row, order).alias("v"), F.max(order).alias("__o"), F.count(F.lit(1)).alias("versions"))

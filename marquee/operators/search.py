@@ -144,3 +144,24 @@ def facet_per_request(hits: DataFrame, index: DataFrame, size: int = 10) -> Data
     w = Window.partitionBy("query_id").orderBy(F.desc("documents"), F.asc("genre"))
     return (counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= size)
             .select("query_id", "genre", "documents"))
+
+
+def fuzzy_multi_field(idx: SearchIndex, expansions: DataFrame, genre_expansions: DataFrame) -> DataFrame:
+    """Typo-tolerant best-field search.  A request term matches a document field
+    holding any of its expansions; each expansion scores its weight times its
+    BM25, with the largest df among the term's expansions (blended frequencies);
+    a term takes its best expansion, terms add within a field, and the best
+    field gives the document's score."""
+    allx = expansions.unionByName(genre_expansions)
+    blended = allx.withColumn("df", F.max("df").over(Window.partitionBy("query_id", "pos", "field")))
+    f = idx.field_stats
+    w = blended.join(f, "field").select("query_id", "pos", "field", "term", "weight",
+                                        idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_dl")
+    fields = [r for r in ("title", "description", "genres", "actors_names", "writers_names")]
+    p = idx.postings.where(F.col("field").isin(*fields))
+    j = w.join(p, ["field", "term"])
+    s = j.select("query_id", "pos", "field", "id",
+                 (F.col("weight") * bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avg_dl"))).alias("score"))
+    per_term = s.groupBy("query_id", "pos", "field", "id").agg(F.max("score").alias("score"))
+    per_field = per_term.groupBy("query_id", "field", "id").agg(F.sum("score").alias("score"))
+    return per_field.groupBy("query_id", "id").agg(F.max("score").alias("score"))

@@ -178,3 +178,23 @@ def zero_hit_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_facet_per_query(spark: SparkSession, root: str) -> DataFrame:
     return Q.facet_per_request(multi_field_hits(spark, root), read_index(spark, root))
+
+
+def _fuzzy_expansions(spark: SparkSession, root: str):
+    from marquee.operators import fuzzy as FZ
+    queries, qt = _request_terms(spark, root)
+    idx = collection_index(spark, root)
+    vocab = idx.term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS))
+    text = FZ.expand(qt, vocab)
+    genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"))
+    return idx, text, genres
+
+
+def fuzzy_term_expansion(spark: SparkSession, root: str) -> DataFrame:
+    _, text, _ = _fuzzy_expansions(spark, root)
+    return text.select("query_id", "pos", "field", "term", "edits")
+
+
+def fuzzy_multi_field_search(spark: SparkSession, root: str) -> DataFrame:
+    idx, text, genres = _fuzzy_expansions(spark, root)
+    return Q.fuzzy_multi_field(idx, text, genres)

@@ -38,6 +38,7 @@ class PassResult:
     written: int
     index_rows: int
     snapshot: str
+    documents: DataFrame
 
 
 def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: CollectionStore,
@@ -61,7 +62,7 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: Coll
     snapshot = store.commit(merged, "full", cursor)
     result = store.current()
     return PassResult(result, cursor, stats["selected"], stats["built"], stats["rejected"],
-                      stats["built"], result.count(), snapshot)
+                      stats["built"], result.count(), snapshot, docs)
 
 
 def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: str | None,
@@ -168,6 +169,26 @@ def upsert_film_updates(spark: SparkSession, root: str) -> DataFrame:
     return load_films(catalog, films, previous, store, None, rejects).index
 
 
+def refresh_postings_after_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change exports, then bring the collection's search index in
+    step: postings of replaced documents are dropped, the new documents'
+    postings added, and the statistics recomputed from the result.  The
+    postings are written partitioned by field."""
+    from marquee.operators import postings as PO
+    from marquee.plans.search import collection_index, load_search_index
+    catalog = read_catalog(spark, root)
+    films = latest_versions(read_updates(spark, root)).select(*D.S.FILM_COLUMNS)
+    folder = run_folder(spark, "refresh_postings_after_upsert")
+    store = CollectionStore(spark, f"{folder}/collection")
+    result = load_films(catalog, films, read_index(spark, root), store, None, f"{folder}/rejects")
+    before = collection_index(spark, root).postings
+    kept = before.join(result.documents.select("id"), "id", "left_anti")
+    postings = kept.unionByName(PO.build_postings(result.documents))
+    (postings.repartition("field", "term").sortWithinPartitions("field", "term")
+     .write.partitionBy("field").parquet(f"{folder}/index/postings"))
+    return load_search_index(spark, f"{folder}/index").postings
+
+
 def resync_given_films(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Rebuild and upsert the given films whatever their modified time (default:
     the ids named in the change exports).  The stored cursor is not moved."""
