@@ -39,23 +39,27 @@ def tokenize_values(values: DataFrame, keys: list[str]) -> DataFrame:
                     F.posexplode(tokenize_column(F.col("value"))).alias("pos", "term")))
 
 
+def _value(field: str, elem, value) -> Column:
+    return F.struct(F.lit(field).alias("field"), elem.cast("int").alias("elem"), value.alias("value"))
+
+
 def document_text_values(docs: DataFrame) -> DataFrame:
-    """Every text value of the documents as (id, field, elem, value)."""
-    parts = []
-    for f in ("title", "description"):
-        parts.append(docs.select("id", F.lit(f).alias("field"), F.lit(None).cast("int").alias("elem"),
-                                 F.col(f).alias("value")))
+    """Every text value of the documents as (id, field, elem, value), from one
+    scan: the values of all fields are gathered into one array per document
+    and exploded once."""
+    null = F.lit(None)
+    parts = [F.array(_value("title", null, F.col("title")), _value("description", null, F.col("description")))]
+    def names(f):
+        return lambda v, i: _value(f, i, v)
+
+    def member_names(f):
+        return lambda m, i: _value(f + ".name", i, m["name"])
+
     for f in S.NAME_FIELDS:
-        parts.append(docs.select("id", F.lit(f).alias("field"),
-                                 F.posexplode(f).alias("elem", "value")))
+        parts.append(F.transform(F.coalesce(F.col(f), F.array()), names(f)))
     for f in S.MEMBER_FIELDS:
-        parts.append(docs.select("id", F.lit(f + ".name").alias("field"),
-                                 F.posexplode(f).alias("elem", "m"))
-                     .select("id", "field", "elem", F.col("m")["name"].alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("elem", F.col("elem").cast("int"))
+        parts.append(F.transform(F.coalesce(F.col(f), F.array()), member_names(f)))
+    return docs.select("id", F.explode(F.concat(*parts)).alias("v")).select("id", "v.field", "v.elem", "v.value")
 
 
 def tokenize_documents(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ are the statistics BM25 needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schema as S
@@ -27,24 +27,26 @@ def text_postings(terms: DataFrame) -> DataFrame:
     return tf.select("field", "term", "id", "elem", "tf", dl.alias("dl"))
 
 
+def _kw(field: str, elem, term) -> Column:
+    return F.struct(F.lit(field).alias("field"), elem.cast("int").alias("elem"), term.alias("term"))
+
+
 def keyword_postings(docs: DataFrame) -> DataFrame:
-    """Keyword fields: each distinct non-null value whole, tf = dl = 1."""
+    """Keyword fields: each distinct non-null value whole, tf = dl = 1.  One
+    scan: all keyword values of a document are gathered and exploded once."""
     one = F.lit(1).cast("int")
-    null_elem = F.lit(None).cast("int")
+    null = F.lit(None)
     parts = [
-        docs.select(F.lit("id").alias("field"), F.col("id").alias("term"), "id", null_elem.alias("elem")),
-        docs.select(F.lit("genres").alias("field"),
-                    F.explode(F.array_distinct(F.array_compact("genres"))).alias("term"), "id",
-                    null_elem.alias("elem")),
-        docs.select(F.lit("title.raw").alias("field"), F.col("title").alias("term"), "id",
-                    null_elem.alias("elem")),
+        F.array(_kw("id", null, F.col("id")), _kw("title.raw", null, F.col("title"))),
+        F.transform(F.array_distinct(F.array_compact(F.coalesce(F.col("genres"), F.array()))),
+                    lambda g: _kw("genres", null, g)),
     ]
+    def member_ids(f):
+        return lambda m, i: _kw(f + ".id", i, m["id"])
+
     for f in S.MEMBER_FIELDS:
-        parts.append(docs.select(F.lit(f + ".id").alias("field"), "id", F.posexplode(f).alias("elem", "m"))
-                     .select("field", F.col("m")["id"].alias("term"), "id", F.col("elem").cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        parts.append(F.transform(F.coalesce(F.col(f), F.array()), member_ids(f)))
+    out = docs.select("id", F.explode(F.concat(*parts)).alias("k")).select("k.field", "k.term", "id", "k.elem")
     return (out.where(F.col("term").isNotNull())
             .select("field", "term", "id", "elem", one.alias("tf"), one.alias("dl")))
 
