@@ -192,7 +192,7 @@ def pair_documents(lines: DataFrame, index_name: str = INDEX_NAME) -> tuple[Data
     c = classify_lines(lines)
     docs = c.where(~F.col("is_action")).select(
         F.col("file_name").alias("doc_file"), F.col("line_no").alias("doc_line_no"), F.col("m").alias("doc"),
-        "doc_reason")
+        "doc_reason", "prev_action")
     actions = c.where(F.col("is_action")).select(
         "file_name", F.col("line_no").alias("action_line_no"), "next_line_no", "next_is_action",
         F.try_variant_get(F.col("m")["index"], "$._index", "string").alias("_index"),
@@ -209,7 +209,7 @@ def pair_documents(lines: DataFrame, index_name: str = INDEX_NAME) -> tuple[Data
     judged = paired.withColumn("reason", reason)
     pair_rejects = judged.where(F.col("reason").isNotNull()).select(
         "file_name", F.col("doc_line_no").alias("line_no"), "reason")
-    orphans = docs.where(F.col("doc_reason") == F.lit("no_action")).select(
+    orphans = docs.where(~F.col("prev_action")).select(
         F.col("doc_file").alias("file_name"), F.col("doc_line_no").alias("line_no"),
         F.col("doc_reason").alias("reason"))
     valid = judged.where(F.col("reason").isNull()).select(
