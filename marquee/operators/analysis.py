@@ -11,6 +11,7 @@ no shuffle is needed.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -101,6 +102,30 @@ def russian_stem(terms: pd.Series) -> pd.Series:
     return _map_unique(terms, _russian)
 
 
+_POSSESSIVE = re.compile(POSSESSIVE_PATTERN)
+_RU_STOP = frozenset(RUSSIAN_STOP_WORDS)
+
+
+@lru_cache(maxsize=1 << 18)
+def _tail(term: str) -> str | None:
+    """Porter, possessive, Russian stop words and Russian stem of one term
+    (None when it is a Russian stop word)."""
+    t = _POSSESSIVE.sub("", porter.stem(term))
+    if t in _RU_STOP:
+        return None
+    return russian.stem(t)
+
+
+@pandas_udf(T.StringType())
+def _analyze_tail_udf(terms: pd.Series) -> pd.Series:
+    return _map_unique(terms, _tail)
+
+
+# Marked non-deterministic so the optimizer neither duplicates it into the
+# following filter nor evaluates it twice.
+analyze_tail = _analyze_tail_udf.asNondeterministic()
+
+
 def stem_english(tokens: DataFrame) -> DataFrame:
     ship_package(tokens.sparkSession)
     return tokens.withColumn("term", porter_stem("term"))
@@ -125,7 +150,12 @@ CHAIN = (lowercase, drop_english_stop_words, stem_english, strip_possessives,
 
 
 def analyze(tokens: DataFrame, upto=None) -> DataFrame:
-    """Run the chain over token rows; ``upto`` stops after that stage."""
+    """Run the chain over token rows; ``upto`` stops after that stage.  The full
+    chain runs its Python stages as one fused pass over each batch."""
+    if upto is None or upto is stem_russian:
+        ship_package(tokens.sparkSession)
+        out = drop_english_stop_words(lowercase(tokens))
+        return out.withColumn("term", analyze_tail("term")).where(F.col("term").isNotNull())
     out = tokens
     for stage in CHAIN:
         out = stage(out)

@@ -20,7 +20,7 @@ from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
 # Bump when the layout or content of the materialized index changes.
-INDEX_VERSION = 3
+INDEX_VERSION = 4
 
 
 def write_search_index(docs: DataFrame, path: str) -> None:
