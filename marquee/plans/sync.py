@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -62,7 +62,7 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: Coll
     snapshot = store.commit(merged, "full", cursor)
     result = store.current()
     return PassResult(result, cursor, stats["selected"], stats["built"], stats["rejected"],
-                      stats["built"], result.count(), snapshot, docs)
+                      stats["built"], store.rows(), snapshot, docs)
 
 
 def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: str | None,
@@ -212,29 +212,33 @@ def catch_up_runs(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE,
 
     Each run takes the ``batch_size`` oldest dated films above the cursor,
     widened to every film sharing the greatest modified among them (so no tie is
-    split), and commits their documents as a delta plus the new cursor.  Deltas
-    are compacted into a snapshot every ``compact_every`` runs."""
+    split), and commits their documents as a delta plus the new cursor.  The
+    catalogue is read once, as one consistent extraction: the pending films are
+    staged (bridges aggregated) in a single pass and checkpointed, and each run
+    slices its films from that.  Deltas are compacted into a snapshot every
+    ``compact_every`` runs."""
     catalog = read_catalog(spark, root)
     folder = run_folder(spark, "catch_up_sync_runs")
     store = CollectionStore(spark, f"{folder}/collection")
     store.commit(read_index(spark, root), "full", C.MIN_CURSOR_TEXT)
+    pending_films = D.changed_films(catalog.film_work)
+    staged_all = D.stage_films(catalog, pending_films).checkpoint()
+    D.rejects(catalog, staged_all.select(*D.S.FILM_COLUMNS), staged_all).write.parquet(f"{folder}/rejects")
     cursor = C.MIN_CURSOR_TEXT
     runs = []
     run_no = 0
     while True:
-        pending = D.changed_films(catalog.film_work, C.cursor_literal(cursor))
+        pending = staged_all.where(F.col("modified") > C.cursor_literal(cursor))
         bound = (pending.select("modified").orderBy("modified").limit(batch_size)
                  .agg(C.format_cursor(F.max("modified")).alias("b")).collect()[0]["b"])
         if bound is None:
             break
         run_no += 1
-        films = pending.where(F.col("modified") <= C.cursor_literal(bound))
-        staged = D.stage_films(catalog, films).checkpoint()
-        n = staged.count()
-        D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(
-            f"{folder}/rejects/run={run_no}")
+        obs = Observation(f"run_{run_no}")
+        staged = (pending.where(F.col("modified") <= C.cursor_literal(bound))
+                  .observe(obs, F.count(F.lit(1)).alias("films")))
         store.commit(D.documents_from_stage(staged), "delta", bound)
-        runs.append((run_no, n, bound))
+        runs.append((run_no, obs.get["films"], bound))
         cursor = bound
         if store.deltas_since_full() >= compact_every:
             store.compact()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("state_key", T.StringType()),
     T.StructField("state_value", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("rows", T.LongType()),
 ])
 
 
@@ -41,6 +42,7 @@ class CollectionStore:
         self.pipeline = pipeline
         self.key = key
         self.log_path = f"{self.path}/_commits"
+        self._cache: list[Row] | None = None
 
     # -- log ---------------------------------------------------------------
     def log(self) -> DataFrame:
@@ -49,36 +51,51 @@ class CollectionStore:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def _entries(self) -> list[Row]:
-        return self.log().orderBy("seq").collect()
+        """The log in commit order.  Read once, then kept in step by this
+        store's own commits (one writer at a time)."""
+        if self._cache is None:
+            self._cache = self.log().orderBy("seq").collect()
+        return self._cache
 
     def last_commit(self) -> Row | None:
-        rows = self.log().orderBy(F.desc("seq")).limit(1).collect()
-        return rows[0] if rows else None
+        entries = self._entries()
+        return entries[-1] if entries else None
 
     def cursor(self, state_key: str = "last_modified") -> str | None:
-        rows = (self.log().where(F.col("state_key") == state_key)
-                .orderBy(F.desc("seq")).limit(1).select("state_value").collect())
-        return rows[0][0] if rows else None
+        for e in reversed(self._entries()):
+            if e["state_key"] == state_key:
+                return e["state_value"]
+        return None
 
-    def _append_log(self, kind: str, data_path: str, state_key: str | None, state_value: str | None) -> int:
+    def _append_log(self, kind: str, data_path: str, state_key: str | None, state_value: str | None,
+                    rows: int | None = None) -> int:
         last = self.last_commit()
         seq = 1 if last is None else last["seq"] + 1
-        row = (seq, data_path.rsplit("/", 1)[-1], self.pipeline, kind, data_path, state_key, state_value,
-               datetime.now(timezone.utc))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        row = Row(seq=seq, run_id=data_path.rsplit("/", 1)[-1], pipeline=self.pipeline, kind=kind,
+                  data_path=data_path, state_key=state_key, state_value=state_value,
+                  committed_at=datetime.now(timezone.utc), rows=rows)
+        self.spark.createDataFrame([tuple(row)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entries().append(row)
         return seq
 
     # -- commits -----------------------------------------------------------
     def commit(self, docs: DataFrame, kind: str = "full", cursor: str | None = None,
                state_key: str = "last_modified") -> str:
-        """Write ``docs`` as a new snapshot (or delta), then log it with the cursor."""
+        """Write ``docs`` as a new snapshot (or delta), then log it with the
+        cursor and its row count (observed during the write, no second pass)."""
         if kind not in ("full", "delta"):
             raise ValueError(kind)
         data_path = f"{self.path}/{kind}-{new_run_id()}"
-        docs.write.mode("errorifexists").parquet(data_path)
-        self._append_log(kind, data_path, state_key if cursor is not None else None, cursor)
+        obs = Observation(f"commit_{kind}")
+        docs.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)
+        self._append_log(kind, data_path, state_key if cursor is not None else None, cursor, obs.get["rows"])
         return data_path
 
+    def rows(self) -> int | None:
+        """Rows of the current collection when it is a single full snapshot."""
+        last = next((e for e in reversed(self._entries()) if e["kind"] in ("full", "delta")), None)
+        return last["rows"] if last is not None and last["kind"] == "full" else None
+
     def commit_state(self, cursor: str, state_key: str = "last_modified") -> None:
         """Log a cursor without new data (a pass that selected nothing)."""
         last = self.last_commit()
