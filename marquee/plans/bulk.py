@@ -34,7 +34,9 @@ def create_collection(spark: SparkSession, path: str) -> DataFrame:
     analyzer in its metadata) when ``path`` does not exist; an existing one is
     returned untouched.  Creation errors propagate."""
     if files.exists(spark, path):
-        return spark.read.schema(S.DOCUMENT).parquet(path)
+        existing = spark.read.parquet(path)
+        S.enforce_layout(existing.schema)
+        return existing
     spark.createDataFrame([], S.DOCUMENT).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

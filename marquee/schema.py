@@ -95,3 +95,14 @@ def same_layout(actual: T.StructType, expected: T.StructType = DOCUMENT) -> bool
             return ("array", strip(dt.elementType))
         return dt.simpleString()
     return strip(actual) == strip(expected)
+
+
+class SchemaMismatch(ValueError):
+    """A collection or document batch does not have the strict document layout."""
+
+
+def enforce_layout(actual: T.StructType, expected: T.StructType = DOCUMENT) -> None:
+    """Fail loudly when field names or types differ from the strict layout at any
+    level (an extra root or member field, or another type)."""
+    if not same_layout(actual, expected):
+        raise SchemaMismatch(f"expected {expected.simpleString()}, got {actual.simpleString()}")

@@ -36,13 +36,15 @@ LOG_SCHEMA = T.StructType([
 
 
 class CollectionStore:
-    def __init__(self, spark: SparkSession, path: str, pipeline: str = "movies", key: str = "id"):
+    def __init__(self, spark: SparkSession, path: str, pipeline: str = "movies", key: str = "id",
+                 schema: T.StructType | None = S.DOCUMENT):
         self.spark = spark
         self.path = path.rstrip("/")
         self.pipeline = pipeline
         self.key = key
         self.log_path = f"{self.path}/_commits"
         self._cache: list[Row] | None = None
+        self.schema = schema
 
     # -- log ---------------------------------------------------------------
     def log(self) -> DataFrame:
@@ -85,6 +87,8 @@ class CollectionStore:
         cursor and its row count (observed during the write, no second pass)."""
         if kind not in ("full", "delta"):
             raise ValueError(kind)
+        if self.schema is not None:
+            S.enforce_layout(docs.schema, self.schema)
         data_path = f"{self.path}/{kind}-{new_run_id()}"
         obs = Observation(f"commit_{kind}")
         docs.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)

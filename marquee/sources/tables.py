@@ -68,3 +68,45 @@ def read_search_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def read_state_entries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "state_entries", S.STATE_ENTRIES)
+
+
+# Disjoint, exhaustive ranges on the first character of a text key: balanced for
+# lower-case UUID/hex ids, correct (if less balanced) for any other text.
+HEX_SPLITS = tuple("123456789abcdef")
+
+
+def key_range_predicates(column: str, splits=HEX_SPLITS, quote: str = '"',
+                         as_text: str = "CAST({c} AS VARCHAR(128))") -> list[str]:
+    """WHERE clauses splitting a table by its key's text; the key is cast to text
+    so uuid (and CLOB) keys compare as strings."""
+    c = as_text.format(c=f"{quote}{column}{quote}")
+    preds = [f"{c} < '{splits[0]}'"]
+    preds += [f"{c} >= '{a}' AND {c} < '{b}'" for a, b in zip(splits, splits[1:])]
+    preds += [f"{c} >= '{splits[-1]}'", f"{quote}{column}{quote} IS NULL"]
+    return preds
+
+
+JDBC_KEYS = {"film_work": "id", "genre": "id", "genre_film_work": "film_work_id", "person": "id",
+             "person_film_work": "film_work_id"}
+CATALOG_DDL = {"film_work": S.FILM_WORK, "genre": S.GENRE, "genre_film_work": S.GENRE_FILM_WORK,
+               "person": S.PERSON, "person_film_work": S.PERSON_FILM_WORK}
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, ddl: str, key: str,
+                    properties: dict | None = None, prefix: str = "", fetchsize: int = 100) -> DataFrame:
+    """One catalogue table over JDBC, read in parallel by key ranges, cast to its
+    declared schema.  Filters on the result (e.g. the sync cursor) are pushed
+    into the database query."""
+    props = {"fetchsize": str(fetchsize), **(properties or {})}
+    df = spark.read.jdbc(url, prefix + table, predicates=key_range_predicates(key), properties=props)
+    fields = [f.strip().split()[0] for f in ddl.split(",")]
+    types = [f.strip().split()[1] for f in ddl.split(",")]
+    return df.select(*[df[c].cast(t).alias(c) for c, t in zip(fields, types)])
+
+
+def read_catalog_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
+                      prefix: str = "", fetchsize: int = 100) -> Catalog:
+    """The five catalogue tables from a database (e.g. ``prefix='content.'``)."""
+    t = {name: read_jdbc_table(spark, url, name, ddl, JDBC_KEYS[name], properties, prefix, fetchsize)
+         for name, ddl in CATALOG_DDL.items()}
+    return Catalog(t["film_work"], t["genre"], t["genre_film_work"], t["person"], t["person_film_work"])
