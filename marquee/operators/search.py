@@ -103,8 +103,16 @@ def multi_field(idx: SearchIndex, qterms: DataFrame, queries: DataFrame,
     s = term_scores(idx, qterms, text_fields)
     if "genres" in fields:
         s = s.unionByName(term_scores(idx, keyword_requests(queries), ["genres"]))
-    per_field = s.groupBy("query_id", "id", "field").agg(F.sum("score").alias("score"))
-    return per_field.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return best_field(s, fields)
+
+
+def best_field(scores: DataFrame, fields) -> DataFrame:
+    """(query_id, id, score): per field the sum of its scores, then the best
+    field.  One aggregation (conditional sums per field) means one shuffle, with
+    map-side partial sums."""
+    sums = [F.sum(F.when(F.col("field") == f, F.col("score"))).alias(f"__{i}") for i, f in enumerate(fields)]
+    agg = scores.groupBy("query_id", "id").agg(*sums)
+    return agg.select("query_id", "id", F.greatest(*[F.col(f"__{i}") for i in range(len(fields))]).alias("score"))
 
 
 def query_string(idx: SearchIndex, qterms: DataFrame, queries: DataFrame) -> DataFrame:
@@ -163,5 +171,4 @@ def fuzzy_multi_field(idx: SearchIndex, expansions: DataFrame, genre_expansions:
     s = j.select("query_id", "pos", "field", "id",
                  (F.col("weight") * bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avg_dl"))).alias("score"))
     per_term = s.groupBy("query_id", "pos", "field", "id").agg(F.max("score").alias("score"))
-    per_field = per_term.groupBy("query_id", "field", "id").agg(F.sum("score").alias("score"))
-    return per_field.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return best_field(per_term, fields)

@@ -35,21 +35,20 @@ _COUNTS = T.StructType([T.StructField("key", T.StringType()), T.StructField("n",
 
 
 def _pruned_counts(eps: float):
+    """Per partition: document counts of each key (a key counts once per
+    document), keeping only keys counted at least eps * n_p times, plus one row
+    carrying n_p."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs = 0
-        counts: dict[str, int] = {}
+        totals = pd.Series(dtype="int64")
         for b in batches:
             docs += len(b)
-            for arr in b["keys"]:
-                if arr is None:
-                    continue
-                for k in set(x for x in arr if x is not None):
-                    counts[k] = counts.get(k, 0) + 1
-        floor = eps * docs
-        kept = [(k, n) for k, n in counts.items() if n >= floor]
-        out = pd.DataFrame(kept, columns=["key", "n"])
-        out["docs"] = 0
-        yield pd.concat([out, pd.DataFrame([{"key": None, "n": 0, "docs": docs}])], ignore_index=True)
+            pairs = pd.DataFrame({"doc": range(len(b)), "key": b["keys"]}).explode("key").dropna()
+            counts = pairs.drop_duplicates().groupby("key").size()
+            totals = totals.add(counts, fill_value=0)
+        kept = totals[totals >= eps * docs]
+        out = pd.DataFrame({"key": kept.index.astype(str), "n": kept.values.astype("int64"), "docs": 0})
+        yield pd.concat([out, pd.DataFrame({"key": [None], "n": [0], "docs": [docs]})], ignore_index=True)
     return run
 
 

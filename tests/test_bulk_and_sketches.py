@@ -107,3 +107,14 @@ def test_distinct_actors_per_genre(spark, root):
     exact = {r.genre: r.n for r in pairs.groupBy("genre").agg(F.countDistinct("actor").alias("n")).collect()}
     got = {r.genre: r.actors for r in PR.approx_distinct_actors_per_genre(spark, root).collect()}
     assert all(abs(got[g] - n) <= 0.03 * n for g, n in exact.items())
+
+
+def test_document_json_round_trip(spark, root):
+    from marquee.plans import bulk as PB
+    docs = {r.id: r.asDict(recursive=True) for r in PD.build_movie_documents(spark, root).collect()}
+    rows = PB.document_to_json(spark, root).collect()
+    assert len(rows) == len(docs)
+    for r in rows:
+        parsed = json.loads(r.json)
+        assert list(parsed) == list(BK.S.DOCUMENT_FIELDS)
+        assert parsed == docs[r.id]
