@@ -100,3 +100,23 @@ def late_changes(updates: DataFrame) -> DataFrame:
             .select("id", "modified", "exported_at",
                     F.expr("(unix_micros(__seen) - unix_micros(modified)) div 1000000")
                     .cast("bigint").alias("behind_seconds")))
+
+
+def export_lag_profile(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per export day: rows with a modified time, and the lag from change to
+    export in seconds (median, 95th percentile, maximum), plus how many rows a
+    strict cursor would miss.  Sizes a cursor lookback: a lookback of the
+    largest ``max_behind_seconds`` catches every late row seen so far."""
+    dated = updates.where(F.col("modified").isNotNull())
+    lag = F.expr("(unix_micros(exported_at) - unix_micros(modified)) div 1000000")
+    late = late_changes(updates).groupBy(F.to_date("exported_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max("behind_seconds").alias("max_behind_seconds"))
+    per_day = (dated.select(F.to_date("exported_at").alias("day"), lag.alias("lag"))
+               .groupBy("day")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.percentile_approx("lag", 0.5, accuracy).alias("p50_lag_seconds"),
+                    F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_seconds"),
+                    F.max("lag").alias("max_lag_seconds")))
+    return (per_day.join(late, "day", "left")
+            .select("day", "rows", "p50_lag_seconds", "p95_lag_seconds", "max_lag_seconds",
+                    F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "max_behind_seconds"))

@@ -110,3 +110,7 @@ def approx_top_actors(spark: SparkSession, root: str) -> DataFrame:
     docs = read_index(spark, root).select(F.col("actors")["id"].alias("actor_ids"))
     return SK.heavy_hitters(docs, "actor_ids", eps=0.001).select(
         F.col("key").alias("actor_id"), F.col("est").cast("bigint").alias("est"))
+
+
+def export_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    return CR.export_lag_profile(read_updates(spark, root))

@@ -111,3 +111,30 @@ def test_bounded_batches(spark, root):
     keys = sorted(by)
     for a, b in zip(keys, keys[1:]):
         assert max(by[a]) <= min(by[b])
+
+
+def test_refreshed_postings_equal_fresh_build(spark, root):
+    from marquee.operators import postings as PO
+    refreshed = PS.refresh_postings_after_upsert(spark, root)
+    fresh = PO.build_postings(PS.upsert_film_updates(spark, root))
+    assert spark_rows(refreshed) == spark_rows(fresh.select(*refreshed.columns))
+
+
+def test_export_lag_profile(spark, data_dir):
+    import math
+    from marquee.plans import reports as PR
+    root = os.path.join(data_dir, "sf0.01")
+    u = PR.read_updates(spark, root).where("modified is not null")
+    rows = u.select(F.to_date("exported_at").alias("day"),
+                    F.expr("(unix_micros(exported_at) - unix_micros(modified)) div 1000000").alias("lag")).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.day, []).append(r.lag)
+    late = PR.late_change_detection(spark, root).groupBy(F.to_date("exported_at").alias("day")).count().collect()
+    late = {r.day: r["count"] for r in late}
+    for r in PR.export_lag_profile(spark, root).collect():
+        lags = sorted(by_day[r.day])
+        assert r.rows == len(lags) and r.max_lag_seconds == lags[-1]
+        assert r.p50_lag_seconds == lags[math.ceil(0.5 * len(lags)) - 1]
+        assert r.p95_lag_seconds == lags[math.ceil(0.95 * len(lags)) - 1]
+        assert r.late_rows == late.get(r.day, 0)
