@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions import columns as C
 from marquee.operators import documents as D
-from marquee.session import run_folder
+from marquee.session import materialize, run_folder
 from marquee.sources.tables import read_catalog
 
 
@@ -14,12 +14,12 @@ def build_movie_documents(spark: SparkSession, root: str, cursor=None) -> DataFr
     """Full (or cursor-bounded) build: one document per dated film changed after
     ``cursor``.  Films with a NaN rating are written to a rejects table instead.
 
-    The staged rows are checkpointed once so the documents and the rejects come
-    from one pass over the bridges."""
+    The staged rows are written once to the run's folder so the documents and
+    the rejects come from one pass over the bridges."""
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work, C.cursor_literal(cursor))
-    staged = D.stage_films(catalog, films).checkpoint()
     out = run_folder(spark, "build_movie_documents")
+    staged = materialize(D.stage_films(catalog, films), f"{out}/staging")
     D.film_rejects_from_stage(staged).write.mode("errorifexists").parquet(f"{out}/rejects")
     return D.documents_from_stage(staged)
 

@@ -21,7 +21,7 @@ from marquee.operators import documents as D
 from marquee.operators.catalog_reports import latest_versions
 from marquee.operators.ordering import global_row_number
 from marquee.operators.upsert import upsert
-from marquee.session import run_folder
+from marquee.session import materialize, run_folder
 from marquee.sources.store import CollectionStore
 from marquee.sources.tables import Catalog, read_catalog, read_index, read_state_entries, read_updates
 
@@ -46,7 +46,7 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: Coll
     """Build documents for ``films`` (rows of the film table), upsert them into
     ``index`` and commit the result to ``store``.  The cursor logged is the
     greater of ``previous_cursor`` and the greatest ``modified`` of ``films``."""
-    staged = D.stage_films(catalog, films).checkpoint()
+    staged = materialize(D.stage_films(catalog, films), f"{store.path}/_staging")
     prev = C.cursor_literal(previous_cursor)
     stats = staged.agg(
         F.count(F.lit(1)).alias("selected"),
@@ -197,7 +197,7 @@ def resync_given_films(spark: SparkSession, root: str, ids: DataFrame | None = N
     films = catalog.film_work.join(wanted, "id", "left_semi")
     folder = run_folder(spark, "resync_given_films")
     store = CollectionStore(spark, f"{folder}/collection")
-    staged = D.stage_films(catalog, films).checkpoint()
+    staged = materialize(D.stage_films(catalog, films), f"{folder}/staging")
     D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(f"{folder}/rejects")
     merged = upsert(read_index(spark, root), D.documents_from_stage(staged))
     store.commit(merged, "full", cursor=None)
@@ -222,7 +222,7 @@ def catch_up_runs(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE,
     store = CollectionStore(spark, f"{folder}/collection")
     store.commit(read_index(spark, root), "full", C.MIN_CURSOR_TEXT)
     pending_films = D.changed_films(catalog.film_work)
-    staged_all = D.stage_films(catalog, pending_films).checkpoint()
+    staged_all = materialize(D.stage_films(catalog, pending_films), f"{folder}/staging")
     D.rejects(catalog, staged_all.select(*D.S.FILM_COLUMNS), staged_all).write.parquet(f"{folder}/rejects")
     cursor = C.MIN_CURSOR_TEXT
     runs = []

@@ -96,3 +96,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def materialize(df, folder: str):
+    """Write ``df`` once as Parquet to a new folder under ``folder`` and read it
+    back.  Unlike an unpersisted ``checkpoint()``, the plan is computed a single
+    time; the result is columnar, and its lineage starts at shared storage, so
+    a lost executor costs a re-read, not a recomputation."""
+    path = f"{folder.rstrip('/')}/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
