@@ -56,30 +56,45 @@ def osa(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
 
 
-def expand(qterms: DataFrame, vocab: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
+def deletion_dictionary(terms: DataFrame) -> DataFrame:
+    """(variant, term, dt): every distinct term with its deletion variants (up to
+    two deletions), pruned to variants long enough to meet some request term.
+    Built once per index over distinct terms, whatever field they occur in."""
+    distinct = terms.select("term").distinct()
+    return (_variants(distinct, "term", 2, min_len1=2, min_len2=4)
+            .select("variant", "term", F.col("d").alias("dt")))
+
+
+def expand(qterms: DataFrame, vocab: DataFrame, variants: DataFrame | None = None,
+           max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
     """(query_id, pos, field, term, edits, weight, df) for every vocabulary term
     within the allowed edits of a request term (itself included), at most
     ``max_expansions`` per (query_id, pos, field): highest weight
     1 - edits / min(lengths) first, then binary term order.
 
-    ``qterms``: (query_id, pos, term); ``vocab``: (field, term, df)."""
+    ``qterms``: (query_id, pos, term); ``vocab``: (field, term, df);
+    ``variants``: a deletion dictionary of (at least) the vocabulary's terms,
+    built here when not given."""
     ship_package(qterms.sparkSession)
+    dictionary = variants if variants is not None else deletion_dictionary(vocab)
     q = qterms.select("query_id", "pos", F.col("term").alias("qterm")).withColumn("k", allowed_edits(F.col("qterm")))
     # Request terms that could meet the vocabulary at all (by length).
     lens = vocab.select(F.char_length("term").alias("l")).distinct()
     near = lens.select(F.explode(F.sequence(F.col("l") - 2, F.col("l") + 2)).alias("ql")).distinct()
     q = q.join(near, F.char_length("qterm") == F.col("ql"), "left_semi")
-    qv = _variants(q, "qterm", F.col("k")).withColumnRenamed("d", "dq")
-    vv = _variants(vocab.select("field", "term", "df"), "term", 2, min_len1=2, min_len2=4).withColumnRenamed("d", "dt")
-    cand = (qv.join(vv, "variant")
-            .where((F.col("dq") <= F.col("k")) & (F.col("dt") <= F.col("k"))
-                   & (F.abs(F.char_length("qterm") - F.char_length("term")) <= F.col("k")))
-            .select("query_id", "pos", "qterm", "k", "field", "term", "df").distinct())
-    scored = cand.withColumn("edits", F.when(F.col("qterm") == F.col("term"), F.lit(0))
-                             .otherwise(osa(F.col("qterm"), F.col("term"))))
-    ok = scored.where(F.col("edits") <= F.col("k"))
+    # Distinct request terms meet the dictionary once; requests join back later.
+    uq = q.select("qterm", "k").distinct()
+    qv = _variants(uq, "qterm", F.col("k")).withColumnRenamed("d", "dq")
+    pairs = (qv.join(dictionary, "variant")
+             .where((F.col("dq") <= F.col("k")) & (F.col("dt") <= F.col("k"))
+                    & (F.abs(F.char_length("qterm") - F.char_length("term")) <= F.col("k")))
+             .select("qterm", "k", "term").distinct())
+    scored = pairs.withColumn("edits", F.when(F.col("qterm") == F.col("term"), F.lit(0))
+                              .otherwise(osa(F.col("qterm"), F.col("term"))))
+    close = scored.where(F.col("edits") <= F.col("k")).select("qterm", "term", "edits")
+    cand = q.select("query_id", "pos", "qterm").join(close, "qterm").join(vocab.select("field", "term", "df"), "term")
     weight = F.lit(1.0) - F.col("edits") / F.least(F.char_length("qterm"), F.char_length("term"))
     w = Window.partitionBy("query_id", "pos", "field").orderBy(F.desc("weight"), F.asc("term"))
-    return (ok.withColumn("weight", weight)
+    return (cand.withColumn("weight", weight)
             .withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions)
             .select("query_id", "pos", "field", "term", F.col("edits").cast("int").alias("edits"), "weight", "df"))

@@ -31,6 +31,7 @@ class SearchIndex:
     postings: DataFrame
     term_stats: DataFrame
     field_stats: DataFrame
+    variants: DataFrame | None = None   # deletion dictionary for fuzzy search
 
 
 def bm25(idf: Column, tf: Column, dl: Column, avg_dl: Column) -> Column:

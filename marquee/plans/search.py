@@ -20,7 +20,7 @@ from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
 # Bump when the layout or content of the materialized index changes.
-INDEX_VERSION = 4
+INDEX_VERSION = 5
 
 
 def write_search_index(docs: DataFrame, path: str) -> None:
@@ -34,9 +34,14 @@ def load_search_index(spark: SparkSession, path: str) -> Q.SearchIndex:
     if not files.committed(spark, f"{path}/term_stats"):
         PO.term_stats(postings).write.mode("overwrite").parquet(f"{path}/term_stats")
         PO.field_stats(postings).write.mode("overwrite").parquet(f"{path}/field_stats")
-    return Q.SearchIndex(postings,
-                         spark.read.parquet(f"{path}/term_stats"),
-                         spark.read.parquet(f"{path}/field_stats"))
+    term_stats = spark.read.parquet(f"{path}/term_stats")
+    if not files.committed(spark, f"{path}/variants"):
+        from marquee.operators import fuzzy as FZ
+        fuzzy_terms = term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS, "genres"))
+        (FZ.deletion_dictionary(fuzzy_terms).repartition("variant").sortWithinPartitions("variant")
+         .write.mode("overwrite").parquet(f"{path}/variants"))
+    return Q.SearchIndex(postings, term_stats, spark.read.parquet(f"{path}/field_stats"),
+                         spark.read.parquet(f"{path}/variants"))
 
 
 def index_for_docs(spark: SparkSession, docs: DataFrame, path: str) -> Q.SearchIndex:
@@ -185,8 +190,8 @@ def _fuzzy_expansions(spark: SparkSession, root: str):
     queries, qt = _request_terms(spark, root)
     idx = collection_index(spark, root)
     vocab = idx.term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS))
-    text = FZ.expand(qt, vocab)
-    genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"))
+    text = FZ.expand(qt, vocab, idx.variants)
+    genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"), idx.variants)
     return idx, text, genres
 
 

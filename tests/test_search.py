@@ -131,6 +131,8 @@ def test_fuzzy_expansion_matches_all_pairs(spark, root, idx, qterms):
     qt = spark.createDataFrame(qterms, "query_id bigint, pos int, term string")
     got = {(r.query_id, r.pos, r.field, r.term): r.edits for r in FZ.expand(qt, vocab).collect()}
     assert got == want
+    stored = {(r.query_id, r.pos, r.field, r.term): r.edits for r in FZ.expand(qt, vocab, idx.variants).collect()}
+    assert stored == want
 
 
 def test_query_string_finds_placeholder_token(spark, idx):
