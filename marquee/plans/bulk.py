@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from marquee import schema as S
 from marquee.operators import bulk as BK
-from marquee.operators.upsert import upsert
 from marquee.plans.documents import build_movie_documents
 from marquee.session import run_folder
 from marquee.sources import files
 from marquee.sources.store import CollectionStore
-from marquee.sources.tables import read_bulk_lines, read_index, table_path
+from marquee.sources.tables import read_bulk_lines, table_path
 
 
 def document_to_json(spark: SparkSession, root: str) -> DataFrame:
@@ -49,19 +48,18 @@ def validate_bulk_documents(spark: SparkSession, root: str) -> DataFrame:
     return BK.invalid_documents(read_bulk_lines(spark, root))
 
 
-def ingest_bulk_lines(spark: SparkSession, lines: DataFrame, index: DataFrame,
-                      store: CollectionStore, rejects_path: str) -> DataFrame:
-    """Validate bulk lines, write the rejects, upsert the valid documents (later
-    files win) and commit the new snapshot."""
+def ingest_bulk_lines(spark: SparkSession, lines: DataFrame, store: CollectionStore,
+                      rejects_path: str) -> DataFrame:
+    """Validate bulk lines, write the rejects, and commit the valid documents
+    (later files win) as a delta upsert into the store's collection."""
     valid, rejects = BK.pair_documents(lines)
     rejects.write.mode("append").parquet(rejects_path)
-    merged = upsert(index, BK.latest_documents(valid))
-    store.commit(merged, "full")
+    store.apply_changes(BK.latest_documents(valid))
     return store.current()
 
 
 def load_bulk_files(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "load_bulk_files")
     store = CollectionStore(spark, f"{folder}/collection")
-    return ingest_bulk_lines(spark, read_bulk_lines(spark, root), read_index(spark, root), store,
-                             f"{folder}/rejects")
+    store.adopt(table_path(root, "movies_index"))
+    return ingest_bulk_lines(spark, read_bulk_lines(spark, root), store, f"{folder}/rejects")

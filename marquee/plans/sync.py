@@ -20,10 +20,9 @@ from marquee.functions import columns as C
 from marquee.operators import documents as D
 from marquee.operators.catalog_reports import latest_versions
 from marquee.operators.ordering import global_row_number
-from marquee.operators.upsert import upsert
 from marquee.session import materialize, run_folder
 from marquee.sources.store import CollectionStore
-from marquee.sources.tables import Catalog, read_catalog, read_index, read_state_entries, read_updates
+from marquee.sources.tables import Catalog, read_catalog, read_state_entries, read_updates, table_path
 
 BATCH_SIZE = 100
 
@@ -36,16 +35,25 @@ class PassResult:
     built: int
     rejected: int
     written: int
-    index_rows: int
     snapshot: str
     documents: DataFrame
 
+    @property
+    def index_rows(self) -> int:
+        return self.index.count()
 
-def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: CollectionStore,
+
+def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, store: CollectionStore,
                previous_cursor: str | None, rejects_path: str) -> PassResult:
-    """Build documents for ``films`` (rows of the film table), upsert them into
-    ``index`` and commit the result to ``store``.  The cursor logged is the
-    greater of ``previous_cursor`` and the greatest ``modified`` of ``films``."""
+    """Build documents for ``films`` (rows of the film table) and commit them to
+    ``store`` as a delta: only the changed documents are written.  A store
+    without a base first takes ``index`` as its base snapshot.  The cursor
+    logged is the greater of ``previous_cursor`` and the greatest ``modified``
+    of ``films``."""
+    if store.last_commit() is None:
+        if index is None:
+            raise ValueError("an empty store needs a base collection")
+        store.commit(index, "full", previous_cursor)
     staged = materialize(D.stage_films(catalog, films), f"{store.path}/_staging")
     prev = C.cursor_literal(previous_cursor)
     stats = staged.agg(
@@ -58,11 +66,9 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame, store: Coll
     cursor = stats["cursor"] or stats["previous"]
     D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(rejects_path)
     docs = D.documents_from_stage(staged)
-    merged = upsert(index, docs)
-    snapshot = store.commit(merged, "full", cursor)
-    result = store.current()
-    return PassResult(result, cursor, stats["selected"], stats["built"], stats["rejected"],
-                      stats["built"], store.rows(), snapshot, docs)
+    snapshot = store.apply_changes(docs, cursor)
+    return PassResult(store.current(), cursor, stats["selected"], stats["built"], stats["rejected"],
+                      stats["built"], snapshot, docs)
 
 
 def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: str | None,
@@ -71,14 +77,18 @@ def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: s
     return load_films(catalog, films, index, store, cursor or C.MIN_CURSOR_TEXT, rejects_path)
 
 
-def _fresh_store(spark: SparkSession, job: str) -> tuple[CollectionStore, str]:
+def _fresh_store(spark: SparkSession, job: str, root: str) -> tuple[CollectionStore, str]:
+    """A new store for one run, based on the stored collection of ``root``
+    (adopted in place, not copied)."""
     folder = run_folder(spark, job)
-    return CollectionStore(spark, f"{folder}/collection"), f"{folder}/rejects"
+    store = CollectionStore(spark, f"{folder}/collection")
+    store.adopt(table_path(root, "movies_index"))
+    return store, f"{folder}/rejects"
 
 
 def incremental_sync_pass(spark: SparkSession, root: str, cursor: str | None = None) -> PassResult:
-    store, rejects = _fresh_store(spark, "incremental_sync")
-    return sync_pass(spark, read_catalog(spark, root), read_index(spark, root), cursor, store, rejects)
+    store, rejects = _fresh_store(spark, "incremental_sync", root)
+    return sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects)
 
 
 def incremental_sync(spark: SparkSession, root: str, cursor: str | None = None) -> DataFrame:
@@ -127,8 +137,8 @@ def resume_sync(spark: SparkSession, root: str, full_refresh: bool = False) -> D
     """Continue from the stored cursor (a full load when there is no usable one);
     the new cursor is appended to the collection's log after its data."""
     cursor = None if full_refresh else stored_cursor(read_state_entries(spark, root))
-    store, rejects = _fresh_store(spark, "resume_sync")
-    return sync_pass(spark, read_catalog(spark, root), read_index(spark, root), cursor, store, rejects).index
+    store, rejects = _fresh_store(spark, "resume_sync", root)
+    return sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects).index
 
 
 # -- selection, ordering and batching -------------------------------------------
@@ -164,9 +174,8 @@ def upsert_film_updates(spark: SparkSession, root: str) -> DataFrame:
     stands in for its film row; documents use the current bridges."""
     catalog = read_catalog(spark, root)
     films = latest_versions(read_updates(spark, root)).select(*D.S.FILM_COLUMNS)
-    store, rejects = _fresh_store(spark, "upsert_film_updates")
-    previous = read_index(spark, root)
-    return load_films(catalog, films, previous, store, None, rejects).index
+    store, rejects = _fresh_store(spark, "upsert_film_updates", root)
+    return load_films(catalog, films, None, store, None, rejects).index
 
 
 def refresh_postings_after_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +189,8 @@ def refresh_postings_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     films = latest_versions(read_updates(spark, root)).select(*D.S.FILM_COLUMNS)
     folder = run_folder(spark, "refresh_postings_after_upsert")
     store = CollectionStore(spark, f"{folder}/collection")
-    result = load_films(catalog, films, read_index(spark, root), store, None, f"{folder}/rejects")
+    store.adopt(table_path(root, "movies_index"))
+    result = load_films(catalog, films, None, store, None, f"{folder}/rejects")
     before = collection_index(spark, root).postings
     kept = before.join(result.documents.select("id"), "id", "left_anti")
     postings = kept.unionByName(PO.build_postings(result.documents))
@@ -197,10 +207,10 @@ def resync_given_films(spark: SparkSession, root: str, ids: DataFrame | None = N
     films = catalog.film_work.join(wanted, "id", "left_semi")
     folder = run_folder(spark, "resync_given_films")
     store = CollectionStore(spark, f"{folder}/collection")
+    store.adopt(table_path(root, "movies_index"))
     staged = materialize(D.stage_films(catalog, films), f"{folder}/staging")
     D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(f"{folder}/rejects")
-    merged = upsert(read_index(spark, root), D.documents_from_stage(staged))
-    store.commit(merged, "full", cursor=None)
+    store.apply_changes(D.documents_from_stage(staged))
     return store.current()
 
 
@@ -220,7 +230,7 @@ def catch_up_runs(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE,
     catalog = read_catalog(spark, root)
     folder = run_folder(spark, "catch_up_sync_runs")
     store = CollectionStore(spark, f"{folder}/collection")
-    store.commit(read_index(spark, root), "full", C.MIN_CURSOR_TEXT)
+    store.adopt(table_path(root, "movies_index"), C.MIN_CURSOR_TEXT)
     pending_films = D.changed_films(catalog.film_work)
     staged_all = materialize(D.stage_films(catalog, pending_films), f"{folder}/staging")
     D.rejects(catalog, staged_all.select(*D.S.FILM_COLUMNS), staged_all).write.parquet(f"{folder}/rejects")

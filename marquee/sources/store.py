@@ -22,6 +22,12 @@ from marquee import schema as S
 from marquee.session import new_run_id
 from marquee.sources import files
 
+# Delta rows carry an operation: an upsert replaces the document, a delete
+# removes it.
+OP = "_op"
+UPSERT = "upsert"
+DELETE = "delete"
+
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_id", T.StringType()),
@@ -87,14 +93,33 @@ class CollectionStore:
         cursor and its row count (observed during the write, no second pass)."""
         if kind not in ("full", "delta"):
             raise ValueError(kind)
+        if kind == "delta" and OP not in docs.columns:
+            docs = docs.withColumn(OP, F.lit(UPSERT))
         if self.schema is not None:
-            S.enforce_layout(docs.schema, self.schema)
+            S.enforce_layout(docs.drop(OP).schema if kind == "delta" else docs.schema, self.schema)
         data_path = f"{self.path}/{kind}-{new_run_id()}"
         obs = Observation(f"commit_{kind}")
         docs.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)
         self._append_log(kind, data_path, state_key if cursor is not None else None, cursor, obs.get["rows"])
         return data_path
 
+    def adopt(self, path: str, cursor: str | None = None, state_key: str = "last_modified") -> None:
+        """Start the store from an existing collection folder as its base
+        snapshot, without copying it (the folder must not change afterwards)."""
+        if self.schema is not None:
+            S.enforce_layout(self.spark.read.parquet(path).schema, self.schema)
+        self._append_log("full", path, state_key if cursor is not None else None, cursor)
+
+    def apply_changes(self, changes: DataFrame, cursor: str | None = None, compact_every: int = 16,
+                      state_key: str = "last_modified") -> str:
+        """Commit ``changes`` (documents, optionally with ``_op`` = 'delete') as a
+        delta: the write is proportional to the changes, not the collection.
+        Every ``compact_every`` deltas are folded into a new snapshot."""
+        path = self.commit(changes, "delta", cursor, state_key)
+        if self.deltas_since_full() >= compact_every:
+            path = self.compact()
+        return path
+
     def rows(self) -> int | None:
         """Rows of the current collection when it is a single full snapshot."""
         last = next((e for e in reversed(self._entries()) if e["kind"] in ("full", "delta")), None)
@@ -107,21 +132,32 @@ class CollectionStore:
 
     # -- reads -------------------------------------------------------------
     def current(self, schema: T.StructType = S.DOCUMENT) -> DataFrame:
+        """The collection now: the latest full snapshot with later deltas
+        applied.  Deltas are resolved among themselves first (the newest row per
+        key wins), then the base keeps only keys no delta touches; the delta
+        keys are the small side of that anti join."""
         entries = [e for e in self._entries() if e["kind"] in ("full", "delta")]
-        fulls = [i for i, e in enumerate(entries) if e["kind"] == "full"]
         if not entries:
             return self.spark.createDataFrame([], schema)
-        start = fulls[-1] if fulls else 0
-        live = entries[start:]
-        if len(live) == 1:
-            return self.spark.read.schema(schema).parquet(live[0]["data_path"])
+        fulls = [i for i, e in enumerate(entries) if e["kind"] == "full"]
+        start = fulls[-1] if fulls else None
+        base = self.spark.read.schema(schema).parquet(entries[start]["data_path"]) if start is not None else None
+        deltas = entries[(start + 1) if start is not None else 0:]
+        if not deltas:
+            return base
+        delta_schema = T.StructType(schema.fields + [T.StructField(OP, T.StringType())])
         parts = None
-        for e in live:
-            part = self.spark.read.schema(schema).parquet(e["data_path"]).withColumn("__seq", F.lit(e["seq"]))
+        for e in deltas:
+            part = (self.spark.read.schema(delta_schema).parquet(e["data_path"])
+                    .withColumn("__seq", F.lit(e["seq"])))
             parts = part if parts is None else parts.unionByName(part)
-        w = Window.partitionBy(self.key).orderBy(F.desc("__seq"))
-        return (parts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-                .drop("__r", "__seq"))
+        if len(deltas) > 1:
+            w = Window.partitionBy(self.key).orderBy(F.desc("__seq"))
+            parts = parts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+        live = parts.where(F.col(OP) == F.lit(UPSERT)).drop(OP, "__seq")
+        if base is None:
+            return live
+        return base.join(parts.select(self.key), self.key, "left_anti").unionByName(live)
 
     def deltas_since_full(self) -> int:
         n = 0

@@ -4,10 +4,7 @@ import time
 
 import pytest
 
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-from marquee.session import build_session  # noqa: E402
+from marquee.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +15,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python-side timestamps (collect) in UTC, like the session time zone.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     s = build_session("local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
