@@ -20,6 +20,14 @@ MIN_CURSOR_TEXT = "0001-01-01T00:00:00+00:00"
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
+OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def min_cursor() -> Column:
     return F.lit(MIN_CURSOR_TEXT).cast(T.TimestampType())
 
@@ -43,7 +51,8 @@ def parse_cursor(text: Column) -> Column:
     An offset is converted to UTC; a value without offset is taken as UTC (the
     session time zone is UTC)."""
     ok = text.rlike(ISO_TIMESTAMP_PATTERN)
-    return F.when(ok, text.try_cast(T.TimestampType()))
+    zoned = F.when(text.rlike(OFFSET_SUFFIX), text).otherwise(F.concat(text, F.lit("+00:00")))
+    return F.when(ok, zoned.try_cast(T.TimestampType()))
 
 
 def cursor_or_min(text: Column) -> Column:

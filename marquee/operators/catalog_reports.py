@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schema as S
+from marquee.functions import columns as C
 from marquee.operators.ordering import prefix_max_before
 from marquee.sources.tables import Catalog
 
@@ -109,9 +110,9 @@ def export_lag_profile(updates: DataFrame, accuracy: int = 10_000) -> DataFrame:
     largest ``max_behind_seconds`` catches every late row seen so far."""
     dated = updates.where(F.col("modified").isNotNull())
     lag = F.expr("(unix_micros(exported_at) - unix_micros(modified)) div 1000000")
-    late = late_changes(updates).groupBy(F.to_date("exported_at").alias("day")).agg(
+    late = late_changes(updates).groupBy(C.utc_day(F.col("exported_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("behind_seconds").alias("max_behind_seconds"))
-    per_day = (dated.select(F.to_date("exported_at").alias("day"), lag.alias("lag"))
+    per_day = (dated.select(C.utc_day(F.col("exported_at")).alias("day"), lag.alias("lag"))
                .groupBy("day")
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.percentile_approx("lag", 0.5, accuracy).alias("p50_lag_seconds"),
