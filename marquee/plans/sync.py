@@ -71,24 +71,37 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
                       stats["built"], snapshot, docs)
 
 
+def record_metrics(spark: SparkSession, result: PassResult, rejects_path: str, folder: str) -> None:
+    """Persist a pass's counts and its rejects by stage and reason next to its
+    outputs, for monitoring."""
+    spark.createDataFrame(
+        [(result.selected, result.built, result.rejected, result.written, result.cursor, result.snapshot)],
+        "selected bigint, built bigint, rejected bigint, written bigint, cursor string, snapshot string",
+    ).coalesce(1).write.parquet(f"{folder}/metrics")
+    (spark.read.parquet(rejects_path).groupBy("stage", "reason").count()
+     .coalesce(1).write.parquet(f"{folder}/reject_counts"))
+
+
 def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: str | None,
               store: CollectionStore, rejects_path: str) -> PassResult:
     films = D.changed_films(catalog.film_work, C.cursor_literal(cursor))
     return load_films(catalog, films, index, store, cursor or C.MIN_CURSOR_TEXT, rejects_path)
 
 
-def _fresh_store(spark: SparkSession, job: str, root: str) -> tuple[CollectionStore, str]:
+def _fresh_store(spark: SparkSession, job: str, root: str) -> tuple[CollectionStore, str, str]:
     """A new store for one run, based on the stored collection of ``root``
     (adopted in place, not copied)."""
     folder = run_folder(spark, job)
     store = CollectionStore(spark, f"{folder}/collection")
     store.adopt(table_path(root, "movies_index"))
-    return store, f"{folder}/rejects"
+    return store, f"{folder}/rejects", folder
 
 
 def incremental_sync_pass(spark: SparkSession, root: str, cursor: str | None = None) -> PassResult:
-    store, rejects = _fresh_store(spark, "incremental_sync", root)
-    return sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects)
+    store, rejects, folder = _fresh_store(spark, "incremental_sync", root)
+    result = sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects)
+    record_metrics(spark, result, rejects, folder)
+    return result
 
 
 def incremental_sync(spark: SparkSession, root: str, cursor: str | None = None) -> DataFrame:
@@ -137,8 +150,10 @@ def resume_sync(spark: SparkSession, root: str, full_refresh: bool = False) -> D
     """Continue from the stored cursor (a full load when there is no usable one);
     the new cursor is appended to the collection's log after its data."""
     cursor = None if full_refresh else stored_cursor(read_state_entries(spark, root))
-    store, rejects = _fresh_store(spark, "resume_sync", root)
-    return sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects).index
+    store, rejects, folder = _fresh_store(spark, "resume_sync", root)
+    result = sync_pass(spark, read_catalog(spark, root), None, cursor, store, rejects)
+    record_metrics(spark, result, rejects, folder)
+    return result.index
 
 
 # -- selection, ordering and batching -------------------------------------------
@@ -174,8 +189,10 @@ def upsert_film_updates(spark: SparkSession, root: str) -> DataFrame:
     stands in for its film row; documents use the current bridges."""
     catalog = read_catalog(spark, root)
     films = latest_versions(read_updates(spark, root)).select(*D.S.FILM_COLUMNS)
-    store, rejects = _fresh_store(spark, "upsert_film_updates", root)
-    return load_films(catalog, films, None, store, None, rejects).index
+    store, rejects, folder = _fresh_store(spark, "upsert_film_updates", root)
+    result = load_films(catalog, films, None, store, None, rejects)
+    record_metrics(spark, result, rejects, folder)
+    return result.index
 
 
 def refresh_postings_after_upsert(spark: SparkSession, root: str) -> DataFrame:

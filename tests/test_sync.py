@@ -138,3 +138,12 @@ def test_export_lag_profile(spark, data_dir):
         assert r.p50_lag_seconds == lags[math.ceil(0.5 * len(lags)) - 1]
         assert r.p95_lag_seconds == lags[math.ceil(0.95 * len(lags)) - 1]
         assert r.late_rows == late.get(r.day, 0)
+
+
+def test_pass_metrics_are_recorded(spark, root):
+    r = PS.incremental_sync_pass(spark, root, None)
+    folder = r.snapshot.split("/collection/")[0]
+    m = spark.read.parquet(f"{folder}/metrics").collect()[0]
+    assert (m.selected, m.built, m.rejected, m.written) == (r.selected, r.built, r.rejected, r.written)
+    counts = {(x.stage, x.reason): x["count"] for x in spark.read.parquet(f"{folder}/reject_counts").collect()}
+    assert counts.get(("film", "nan_rating"), 0) == r.rejected
