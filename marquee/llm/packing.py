@@ -91,7 +91,7 @@ class WordEncoder:
         symbols = self.lower[chars]
         whole = np.zeros(len(chars), bool)
         if (kind == WHOLE).any():  # no cuts inside such a piece
-            edge = np.flatnonzero(np.diff(space, prepend=True))
+            edge = np.flatnonzero(np.diff(space, prepend=not space[0]))
             holds = np.logical_or.reduceat(kind == WHOLE, edge) if len(edge) else np.zeros(0, bool)
             inside = np.zeros(len(chars), np.int8)
             ends = np.append(edge[1:], len(chars))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, packing
+from marquee.llm import decontamination, languages, packing, topk, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,3 +36,24 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of the labelled ones."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    found = languages.identify(docs.select("doc_id", "text", "held_out"), languages.learn(docs.where("NOT held_out")))
+    first = F.try_element_at("languages", F.lit(1))
+    return found.select("row.doc_id", "row.held_out", F.coalesce(first["lang"], F.lit(languages.UNKNOWN)).alias("lang_pred"),
+                        F.coalesce(first["share"], F.lit(0.0)).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by integer inner product, of every hundredth vector."""
+    vectors = topk.quantized(read(spark, folder, "embeddings"))
+    return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, judged by its address."""
+    return urls.judge_urls(read(spark, folder, "pages"))
