@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, packing, topk, urls
+from marquee.llm import decontamination, languages, packing, pages, secrets, topk, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +57,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, judged by its address."""
     return urls.judge_urls(read(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.main_texts(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string in the documents that could be a credential, and how likely it is one."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+    return found.select("doc_id", "path", "finding", "position", "probability", "is_secret")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    index = toxicity.learn(docs, read(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, index).select("row.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
