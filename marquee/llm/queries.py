@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, packing, pages, secrets, topk, toxicity, urls
+from marquee.llm import decontamination, languages, near_duplicates, packing, pages, secrets, topk, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +78,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     index = toxicity.learn(docs, read(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_texts(docs, index).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates by its 4-word n-grams, at a similarity of 0.85."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), width=4, percent=85)
