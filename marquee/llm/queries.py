@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, near_duplicates, packing, pages, secrets, topk, toxicity, urls
+from marquee.llm import decontamination, languages, near_duplicates, packing, pages, repeats, secrets, topk, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +83,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates by its 4-word n-grams, at a similarity of 0.85."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the passages of 400 bytes or more that
+    stand anywhere else."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    left = repeats.remove_repeats(docs, length=400, first_stays=False)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return left.select("row.doc_id", (n_removed + F.octet_length("kept")).alias("n_bytes"), n_removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
