@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("p"), F.greatest("block", other).alias("q")))
     places = placed.select("node", F.col("component").alias("cluster"), "block", pairs.alias("pairs"))
-    work = texts.join(places, texts["doc_id"] == places["node"]).select("cluster", "node", "block", "text", F.explode("pairs").alias("pair")).select("cluster", "pair.p", "pair.q", "node", "block", "text")
+    # The places grow with the documents, so they are never broadcast.
+    work = texts.join(places.hint("merge"), texts["doc_id"] == places["node"]).select("cluster", "node", "block", "text", F.explode("pairs").alias("pair")).select("cluster", "pair.p", "pair.q", "node", "block", "text")
     joined = materialize(work.repartition("cluster", "p", "q").sortWithinPartitions("cluster", "p", "q", "node").mapInArrow(
         _join(width, percent), "a long, b long, links long"), folder)
     groups = connected(joined, f"{folder}/groups")

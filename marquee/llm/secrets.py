@@ -97,5 +97,5 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, mask: str = MASK)
     longest_first = F.reverse(F.array_sort(F.transform("secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
     clean = F.aggregate(longest_first, F.col("row.text"), lambda text, s: F.replace(text, s["s"], F.lit(mask)))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs["text"]).alias("text_key"))
-    return rows.join(secrets, "text_key", "left").select(
+    return rows.join(secrets.hint("merge"), "text_key", "left").select(
         *[F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
