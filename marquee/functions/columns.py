@@ -6,6 +6,7 @@ code generation wherever they are used.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -33,7 +34,7 @@ def min_cursor() -> Column:
 
 
 def cursor_literal(cursor: datetime | str | None) -> Column:
-    """A timestamp literal from a datetime (naive means UTC) or ISO text."""
+    """A timestamp literal from a datetime or ISO text; without a zone, both mean UTC."""
     if cursor is None:
         return min_cursor()
     if isinstance(cursor, datetime):
@@ -42,7 +43,9 @@ def cursor_literal(cursor: datetime | str | None) -> Column:
         else:
             text = cursor.isoformat()
         return F.lit(text).cast(T.TimestampType())
-    return F.lit(str(cursor)).cast(T.TimestampType())
+    text = str(cursor)
+    zoned = text if re.search(r"[T ].*" + OFFSET_SUFFIX, text) or len(text) <= 10 else text + "+00:00"
+    return F.lit(zoned).cast(T.TimestampType())
 
 
 def parse_cursor(text: Column) -> Column:

@@ -122,13 +122,22 @@ def _member_keys_ok(v: Column) -> Column:
     return F.coalesce(F.forall(arr, keys_ok), F.lit(True))
 
 
+def parse_object(line: Column) -> Column:
+    """The map of a line that is exactly one JSON object, else null.  The parser stops at the
+    end of the first value, so the line is read inside an array and inside an object: text
+    behind the value breaks at least one of them."""
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "map<string,variant>", strict)
+    return F.when((F.size(listed) == 1) & (F.size(held) == 1), listed[0])
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds to each non-empty line: ``m`` (parsed map or null), ``is_action``,
     ``prev_action`` (the previous non-empty line of the file is an action),
     ``next_line_no``/``next_is_action`` and ``doc_reason`` (first failing rule of a
     document line, null when it passes)."""
-    m = F.from_json("line", "map<string,variant>")
-    nonempty = lines.where(F.trim(F.col("line")) != "").withColumn("m", m)
+    nonempty = lines.where(F.col("line") != "").withColumn("m", parse_object(F.col("line")))
     is_action = (F.col("m").isNotNull() & (F.size("m") == 1)
                  & F.coalesce(F.array_contains(F.map_keys("m"), "index"), F.lit(False)))
     w = Window.partitionBy("file_name").orderBy("line_no")

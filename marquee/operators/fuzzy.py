@@ -66,11 +66,11 @@ def deletion_dictionary(terms: DataFrame) -> DataFrame:
 
 
 def expand(qterms: DataFrame, vocab: DataFrame, variants: DataFrame | None = None,
-           max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
+           max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
     """(query_id, pos, field, term, edits, weight, df) for every vocabulary term
     within the allowed edits of a request term (itself included), at most
     ``max_expansions`` per (query_id, pos, field): highest weight
-    1 - edits / min(lengths) first, then binary term order.
+    1 - edits / min(lengths) first, then binary term order (None: all of them).
 
     ``qterms``: (query_id, pos, term); ``vocab``: (field, term, df);
     ``variants``: a deletion dictionary of (at least) the vocabulary's terms,
@@ -94,7 +94,9 @@ def expand(qterms: DataFrame, vocab: DataFrame, variants: DataFrame | None = Non
     close = scored.where(F.col("edits") <= F.col("k")).select("qterm", "term", "edits")
     cand = q.select("query_id", "pos", "qterm").join(close, "qterm").join(vocab.select("field", "term", "df"), "term")
     weight = F.lit(1.0) - F.col("edits") / F.least(F.char_length("qterm"), F.char_length("term"))
-    w = Window.partitionBy("query_id", "pos", "field").orderBy(F.desc("weight"), F.asc("term"))
-    return (cand.withColumn("weight", weight)
-            .withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions)
+    found = cand.withColumn("weight", weight)
+    if max_expansions is not None:
+        w = Window.partitionBy("query_id", "pos", "field").orderBy(F.desc("weight"), F.asc("term"))
+        found = found.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions)
+    return (found
             .select("query_id", "pos", "field", "term", F.col("edits").cast("int").alias("edits"), "weight", "df"))

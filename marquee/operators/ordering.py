@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize, run_folder
+
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "pos",
                       partitions: int | None = None) -> DataFrame:
@@ -21,8 +23,10 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "pos",
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("__part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
+    # Written once: ranges are drawn from a sample, so counts and rows must come from one run.
+    local = materialize(ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))),
+        run_folder(df.sparkSession, "global_row_number"))
     counts = local.groupBy("__part").agg(F.max("__local").alias("__n"))
     offsets = counts.select(
         "__part",

@@ -15,23 +15,24 @@ from pyspark.sql import functions as F
 from marquee.operators import analysis as A
 from marquee.operators import postings as PO
 from marquee.operators import search as Q
-from marquee.session import work_root
+from marquee.session import new_run_id, work_root
 from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
 # Bump when the layout or content of the materialized index changes.
-INDEX_VERSION = 5
+INDEX_VERSION = 6
 
 
 def write_search_index(docs: DataFrame, path: str) -> None:
     postings = PO.build_postings(docs)
-    (postings.repartition("field", "term").sortWithinPartitions("field", "term")
+    # By range down to the document, so a frequent term spreads over several tasks.
+    (postings.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term")
      .write.partitionBy("field").parquet(f"{path}/postings"))
 
 
 def load_search_index(spark: SparkSession, path: str) -> Q.SearchIndex:
     postings = spark.read.parquet(f"{path}/postings").select(*PO.POSTING_COLUMNS)
-    if not files.committed(spark, f"{path}/term_stats"):
+    if not files.committed(spark, f"{path}/field_stats"):  # written last
         PO.term_stats(postings).write.mode("overwrite").parquet(f"{path}/term_stats")
         PO.field_stats(postings).write.mode("overwrite").parquet(f"{path}/field_stats")
     term_stats = spark.read.parquet(f"{path}/term_stats")
@@ -45,10 +46,13 @@ def load_search_index(spark: SparkSession, path: str) -> Q.SearchIndex:
 
 
 def index_for_docs(spark: SparkSession, docs: DataFrame, path: str) -> Q.SearchIndex:
-    """Build (if not yet committed) and open the search index of ``docs`` at ``path``."""
-    if not files.committed(spark, f"{path}/postings"):
-        write_search_index(docs, path)
-    return load_search_index(spark, path)
+    """Build (if not yet committed) and open the search index of ``docs`` under ``path``.
+    Each build has a folder of its own there, so one that was cut short is passed over."""
+    built = [n for n in files.list_names(spark, path) if files.committed(spark, f"{path}/{n}/postings")]
+    name = built[0] if built else new_run_id()
+    if not built:
+        write_search_index(docs, f"{path}/{name}")
+    return load_search_index(spark, f"{path}/{name}")
 
 
 def collection_index(spark: SparkSession, root: str, name: str = "movies_index") -> Q.SearchIndex:
@@ -191,7 +195,8 @@ def _fuzzy_expansions(spark: SparkSession, root: str):
     idx = collection_index(spark, root)
     vocab = idx.term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS))
     text = FZ.expand(qt, vocab, idx.variants)
-    genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"), idx.variants)
+    genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"), idx.variants,
+                       max_expansions=None)  # a whole value is no term: every close genre matches
     return idx, text, genres
 
 

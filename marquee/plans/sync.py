@@ -49,7 +49,8 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
     ``store`` as a delta: only the changed documents are written.  A store
     without a base first takes ``index`` as its base snapshot.  The cursor
     logged is the greater of ``previous_cursor`` and the greatest ``modified``
-    of ``films``."""
+    of ``films``; without a ``previous_cursor`` (a merge of exports) the stored
+    one stays."""
     if store.last_commit() is None:
         if index is None:
             raise ValueError("an empty store needs a base collection")
@@ -66,7 +67,7 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
     cursor = stats["cursor"] or stats["previous"]
     D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(rejects_path)
     docs = D.documents_from_stage(staged)
-    snapshot = store.apply_changes(docs, cursor)
+    snapshot = store.apply_changes(docs, None if previous_cursor is None else cursor)
     return PassResult(store.current(), cursor, stats["selected"], stats["built"], stats["rejected"],
                       stats["built"], snapshot, docs)
 
