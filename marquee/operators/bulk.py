@@ -46,8 +46,11 @@ def bulk_records(docs: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
 def write_bulk_files(records: DataFrame, path: str, max_docs: int = 100) -> None:
     """NDJSON files: one record is the action line and its document line, so a
     pair never splits across files; at most ``max_docs`` pairs per file, and
-    every line (the last included) ends with a newline."""
-    (records.select(F.concat_ws("\n", "action", "source").alias("value"))
+    every line (the last included) ends with a newline.  Without records nothing is
+    written; ranges of ids leave no file empty."""
+    if records.isEmpty():
+        return
+    (records.repartitionByRange("id").select(F.concat_ws("\n", "action", "source").alias("value"))
      .write.option("maxRecordsPerFile", max_docs).mode("errorifexists").text(path))
 
 

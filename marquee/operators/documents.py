@@ -46,14 +46,16 @@ def genres_by_film(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
             .agg(F.array_sort(F.collect_set("name")).alias("genres")))
 
 
-def members_by_film(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """(film_work_id, persons): distinct (id, name, role) over links whose person
-    exists, sorted by id, name, role (nulls first).  Names and roles are kept as
-    they are; one person in two roles gives two entries."""
+def credits_by_film(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
+    """(film_work_id, persons): distinct credits (id, name, role, known), sorted by id,
+    name, role (nulls first).  Names and roles are kept as they are; one person in two
+    roles gives two entries.  Credits of missing persons stay, as not known, so that
+    documents and rejects come from one read of the credits."""
     links = _restrict(catalog.person_film_work, ids)
-    p = catalog.person.select(F.col("id").alias("person_id"), F.col("full_name"))
-    entry = F.struct(F.col("person_id").alias("id"), F.col("full_name").alias("name"), F.col("role"))
-    return (links.join(p, "person_id")
+    p = catalog.person.select(F.col("id").alias("person_id"), F.col("full_name"), F.lit(True).alias("known"))
+    entry = F.struct(F.col("person_id").alias("id"), F.col("full_name").alias("name"), F.col("role"),
+                     F.coalesce("known", F.lit(False)).alias("known"))
+    return (links.join(p, "person_id", "left")
             .groupBy("film_work_id")
             .agg(F.array_sort(F.collect_set(entry)).alias("persons")))
 
@@ -68,10 +70,11 @@ def film_genres(catalog: Catalog) -> DataFrame:
 
 def film_members(catalog: Catalog) -> DataFrame:
     """Every film row with its distinct credited people, [] when none."""
-    m = members_by_film(catalog)
+    m = credits_by_film(catalog)
+    members = F.transform(F.filter("persons", lambda p: p["known"]), lambda p: F.struct(p["id"], p["name"], p["role"]))
     return (catalog.film_work.select("id")
             .join(m.withColumnRenamed("film_work_id", "id"), "id", "left")
-            .select("id", C.default_array(F.col("persons"), S.PERSON_ENTRY).alias("persons")))
+            .select("id", C.default_array(members.cast(T.ArrayType(S.PERSON_ENTRY)), S.PERSON_ENTRY).alias("persons")))
 
 
 def _role_members(persons: Column, role: str) -> Column:
@@ -109,8 +112,8 @@ def stage_films(catalog: Catalog, films: DataFrame) -> DataFrame:
     for a loadable film, 'nan_rating' for one that must be rejected."""
     ids = films.select("id")
     g = genres_by_film(catalog, ids).withColumnRenamed("film_work_id", "id")
-    m = members_by_film(catalog, ids).withColumnRenamed("film_work_id", "id")
-    persons = C.default_array(F.col("persons"), S.PERSON_ENTRY)
+    m = credits_by_film(catalog, ids).withColumnRenamed("film_work_id", "id")
+    persons = C.default_array(F.col("persons"), S.CREDIT)
     return (films.select(*S.FILM_COLUMNS)
             .join(g, "id", "left")
             .join(m, "id", "left")
@@ -132,22 +135,18 @@ def build_documents(catalog: Catalog, cursor: Column | None = None) -> DataFrame
     return documents_from_stage(stage_films(catalog, changed_films(catalog.film_work, cursor)))
 
 
-def person_rejects(catalog: Catalog, films: DataFrame) -> DataFrame:
-    """Each distinct (film, person, role) link of the selected films that does not
-    become a member, with the first failing check as the reason."""
-    links = (catalog.person_film_work
-             .join(films.select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
-             .select("film_work_id", "person_id", "role").distinct())
-    p = catalog.person.select(F.col("id").alias("pid"), F.col("full_name"), F.lit(True).alias("known"))
-    j = links.join(p, links["person_id"] == p["pid"], "left")
-    reason = (F.when(F.col("known").isNull(), F.lit("dangling_person"))
-              .when(F.col("full_name").isNull(), F.lit("null_name"))
-              .when(F.col("role").isNull(), F.lit("null_role"))
-              .when(~F.col("role").isin(*KEPT_ROLES), F.lit("unknown_role")))
-    return (j.select(F.col("film_work_id").alias("id"), F.lit("person").alias("stage"),
-                     reason.alias("reason"), F.col("person_id").alias("ref"))
+def person_rejects(staged: DataFrame) -> DataFrame:
+    """Each credit of the staged films that does not become a member, with the first
+    failing check as the reason."""
+    credit = F.col("credit")
+    reason = (F.when(~credit["known"], F.lit("dangling_person"))
+              .when(credit["name"].isNull(), F.lit("null_name"))
+              .when(credit["role"].isNull(), F.lit("null_role"))
+              .when(~credit["role"].isin(*KEPT_ROLES), F.lit("unknown_role")))
+    return (staged.select("id", F.explode("persons").alias("credit"))
+            .select("id", F.lit("person").alias("stage"), reason.alias("reason"), credit["id"].alias("ref"))
             .where(F.col("reason").isNotNull()))
 
 
-def rejects(catalog: Catalog, films: DataFrame, staged: DataFrame) -> DataFrame:
-    return film_rejects_from_stage(staged).unionByName(person_rejects(catalog, films)).distinct()
+def rejects(staged: DataFrame) -> DataFrame:
+    return film_rejects_from_stage(staged).unionByName(person_rejects(staged)).distinct()

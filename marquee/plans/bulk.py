@@ -24,7 +24,10 @@ def bulk_export_ndjson(spark: SparkSession, root: str) -> DataFrame:
     file) and return the pairs read back from those files."""
     docs = build_movie_documents(spark, root)
     out = f"{run_folder(spark, 'bulk_export_ndjson')}/bulk"
-    BK.write_bulk_files(BK.bulk_records(docs), out)
+    records = BK.bulk_records(docs)
+    BK.write_bulk_files(records, out)
+    if not files.exists(spark, out):
+        return records.limit(0)
     return BK.read_bulk_files(spark.read.text(out))
 
 

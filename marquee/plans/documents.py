@@ -36,10 +36,12 @@ def film_members(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rejected items of a full build: NaN-rated films and links that cannot
-    become members.  The rejects table is written; good films still load."""
+    become members.  The rejects table is written, and so are the documents of the good
+    films: bad rows do not stop the load."""
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work)
-    staged = D.stage_films(catalog, films)
     out = run_folder(spark, "quarantine_bad_rows")
-    D.rejects(catalog, films, staged).write.parquet(f"{out}/rejects")
+    staged = materialize(D.stage_films(catalog, films), f"{out}/staging")
+    D.rejects(staged).write.parquet(f"{out}/rejects")
+    D.documents_from_stage(staged).write.parquet(f"{out}/documents")
     return spark.read.parquet(f"{out}/rejects")

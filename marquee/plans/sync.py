@@ -12,15 +12,18 @@ though ``modified`` ties heavily.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee import schema as S
 from marquee.functions import columns as C
 from marquee.operators import documents as D
 from marquee.operators.catalog_reports import latest_versions
 from marquee.operators.ordering import global_row_number
-from marquee.session import materialize, run_folder
+from marquee.session import materialize, new_run_id, run_folder
+from marquee.sources import files
 from marquee.sources.store import CollectionStore
 from marquee.sources.tables import Catalog, read_catalog, read_state_entries, read_updates, table_path
 
@@ -55,7 +58,8 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
         if index is None:
             raise ValueError("an empty store needs a base collection")
         store.commit(index, "full", previous_cursor)
-    staged = materialize(D.stage_films(catalog, films), f"{store.path}/_staging")
+    staging = f"{store.path}/_staging/{new_run_id()}"
+    staged = materialize(D.stage_films(catalog, films), staging)
     prev = C.cursor_literal(previous_cursor)
     stats = staged.agg(
         F.count(F.lit(1)).alias("selected"),
@@ -65,11 +69,11 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
         C.format_cursor(prev).alias("previous"),
     ).collect()[0]
     cursor = stats["cursor"] or stats["previous"]
-    D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(rejects_path)
-    docs = D.documents_from_stage(staged)
-    snapshot = store.apply_changes(docs, None if previous_cursor is None else cursor)
+    D.rejects(staged).write.parquet(rejects_path)
+    snapshot = store.apply_changes(D.documents_from_stage(staged), None if previous_cursor is None else cursor)
+    files.remove(store.spark, staging)
     return PassResult(store.current(), cursor, stats["selected"], stats["built"], stats["rejected"],
-                      stats["built"], snapshot, docs)
+                      stats["built"], snapshot, store.spark.read.schema(S.DOCUMENT).parquet(snapshot))
 
 
 def record_metrics(spark: SparkSession, result: PassResult, rejects_path: str, folder: str) -> None:
@@ -89,6 +93,13 @@ def sync_pass(spark: SparkSession, catalog: Catalog, index: DataFrame, cursor: s
     return load_films(catalog, films, index, store, cursor or C.MIN_CURSOR_TEXT, rejects_path)
 
 
+def continue_sync(spark: SparkSession, catalog: Catalog, path: str, rejects_path: str) -> PassResult:
+    """The next pass over the collection kept at ``path``: it selects what changed after
+    the cursor that the last pass saved there.  A pass that fails leaves both as they were."""
+    store = CollectionStore(spark, path)
+    return sync_pass(spark, catalog, None, store.cursor(), store, rejects_path)
+
+
 def _fresh_store(spark: SparkSession, job: str, root: str) -> tuple[CollectionStore, str, str]:
     """A new store for one run, based on the stored collection of ``root``
     (adopted in place, not copied)."""
@@ -227,7 +238,7 @@ def resync_given_films(spark: SparkSession, root: str, ids: DataFrame | None = N
     store = CollectionStore(spark, f"{folder}/collection")
     store.adopt(table_path(root, "movies_index"))
     staged = materialize(D.stage_films(catalog, films), f"{folder}/staging")
-    D.rejects(catalog, staged.select(*D.S.FILM_COLUMNS), staged).write.parquet(f"{folder}/rejects")
+    D.rejects(staged).write.parquet(f"{folder}/rejects")
     store.apply_changes(D.documents_from_stage(staged))
     return store.current()
 
@@ -242,32 +253,27 @@ def catch_up_runs(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE,
     widened to every film sharing the greatest modified among them (so no tie is
     split), and commits their documents as a delta plus the new cursor.  The
     catalogue is read once, as one consistent extraction: the pending films are
-    staged (bridges aggregated) in a single pass and checkpointed, and each run
-    slices its films from that.  Deltas are compacted into a snapshot every
+    staged (bridges aggregated) in a single pass, in the order of ``modified``, so
+    that each run reads only its own part.  How many films lie at or before each
+    ``modified`` is counted once, too.  Deltas are compacted into a snapshot every
     ``compact_every`` runs."""
     catalog = read_catalog(spark, root)
     folder = run_folder(spark, "catch_up_sync_runs")
     store = CollectionStore(spark, f"{folder}/collection")
     store.adopt(table_path(root, "movies_index"), C.MIN_CURSOR_TEXT)
-    pending_films = D.changed_films(catalog.film_work)
-    staged_all = materialize(D.stage_films(catalog, pending_films), f"{folder}/staging")
-    D.rejects(catalog, staged_all.select(*D.S.FILM_COLUMNS), staged_all).write.parquet(f"{folder}/rejects")
-    cursor = C.MIN_CURSOR_TEXT
-    runs = []
-    run_no = 0
-    while True:
-        pending = staged_all.where(F.col("modified") > C.cursor_literal(cursor))
-        bound = (pending.select("modified").orderBy("modified").limit(batch_size)
-                 .agg(C.format_cursor(F.max("modified")).alias("b")).collect()[0]["b"])
-        if bound is None:
-            break
-        run_no += 1
-        obs = Observation(f"run_{run_no}")
-        staged = (pending.where(F.col("modified") <= C.cursor_literal(bound))
-                  .observe(obs, F.count(F.lit(1)).alias("films")))
-        store.commit(D.documents_from_stage(staged), "delta", bound)
-        runs.append((run_no, obs.get["films"], bound))
-        cursor = bound
+    pending = D.stage_films(catalog, D.changed_films(catalog.film_work))
+    staged = materialize(pending.repartitionByRange("modified").sortWithinPartitions("modified"), f"{folder}/staging")
+    D.rejects(staged).write.parquet(f"{folder}/rejects")
+    positions = global_row_number(staged.select("modified", "id"), ["modified", "id"])
+    ends = materialize(positions.groupBy("modified").agg(F.max("pos").alias("done")), f"{folder}/ends")
+    cursor, done, total, runs = C.MIN_CURSOR_TEXT, 0, staged.count(), []
+    while done < total:
+        end = ends.where(F.col("done") >= min(done + batch_size, total)).agg(
+            C.format_cursor(F.min("modified")).alias("cursor"), F.min("done").alias("done")).first()
+        films = staged.where((F.col("modified") > C.cursor_literal(cursor)) & (F.col("modified") <= C.cursor_literal(end["cursor"])))
+        store.commit(D.documents_from_stage(films), "delta", end["cursor"])
+        runs.append((len(runs) + 1, end["done"] - done, end["cursor"]))
+        cursor, done = end["cursor"], end["done"]
         if store.deltas_since_full() >= compact_every:
             store.compact()
     table = spark.createDataFrame(runs, "run_no int, films bigint, cursor_text string")
@@ -277,3 +283,45 @@ def catch_up_runs(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE,
 
 def catch_up_sync_runs(spark: SparkSession, root: str) -> DataFrame:
     return catch_up_runs(spark, root)[0]
+
+
+def catch_up_sync_runs_at_scale(spark: SparkSession, root: str, runs: int = 20) -> DataFrame:
+    """Catch up in at most ``runs`` runs, whatever the size of the catalogue."""
+    dated = D.changed_films(read_catalog(spark, root).film_work).count()
+    return catch_up_runs(spark, root, max(1, -(-dated // runs)))[0]
+
+
+# -- cycles over months of changes -----------------------------------------------
+
+def film_versions(films: DataFrame, updates: DataFrame) -> tuple[DataFrame, int]:
+    """The film table as it changes from cycle to cycle, and the number of cycles.  A row
+    holds from cycle ``since`` until before ``until`` (null: to the end).  Cycle 1 has
+    ``films``; each month (UTC) with exports brings the next cycle, in which the month's
+    last export of a film replaces its row."""
+    month = F.trunc(C.utc_day(F.col("exported_at")), "month")
+    exports = updates.where("exported_at IS NOT NULL").withColumn("month", month)
+    months = sorted(r[0] for r in exports.select("month").distinct().collect())
+    cycles = updates.sparkSession.createDataFrame([(m, k + 2) for k, m in enumerate(months)], "month date, since int")
+    order = ["exported_at", "modified", *(c for c in S.FILM_COLUMNS if c not in ("id", "modified"))]
+    last = exports.join(F.broadcast(cycles), "month").groupBy("id", "since").agg(F.max(F.struct(*order)).alias("film"))
+    rows = films.select(*S.FILM_COLUMNS, F.lit(1).alias("since")).unionByName(last.select("id", "film.*", "since").drop("exported_at"))
+    later = Window.partitionBy("id").orderBy("since").rangeBetween(1, Window.unboundedFollowing)
+    return rows.withColumn("until", F.min("since").over(later)), len(months) + 1
+
+
+def run_sync_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Months of catalogue changes, synced cycle by cycle: each opens the collection and
+    the cursor that the last one saved.  Returns the final documents with ``cycle``, the
+    cycle that last wrote each (null: none)."""
+    catalog = read_catalog(spark, root)
+    folder = run_folder(spark, "run_sync_cycles")
+    CollectionStore(spark, f"{folder}/collection").adopt(table_path(root, "movies_index"))
+    versions, cycles = film_versions(catalog.film_work, read_updates(spark, root))
+    versions = materialize(versions, f"{folder}/versions")
+    written = []
+    for n in range(1, cycles + 1):
+        films = versions.where(f"since <= {n} AND (until IS NULL OR until > {n})")
+        result = continue_sync(spark, catalog.with_films(films), f"{folder}/collection", f"{folder}/rejects/cycle={n}")
+        written.append(result.documents.select("id", F.lit(n).alias("cycle")))
+    last = reduce(DataFrame.unionByName, written).groupBy("id").agg(F.max("cycle").alias("cycle"))
+    return result.index.join(last, "id", "left").select(*S.DOCUMENT_FIELDS, "cycle")

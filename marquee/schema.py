@@ -51,6 +51,9 @@ PERSON_ENTRY = T.StructType([
     T.StructField("role", T.StringType()),
 ])
 
+# A credit while a document is staged: ``known`` is false where the person does not exist.
+CREDIT = T.StructType([*PERSON_ENTRY.fields, T.StructField("known", T.BooleanType())])
+
 ROLE_FIELDS = {"director": "directors", "actor": "actors", "writer": "writers"}
 MEMBER_FIELDS = tuple(ROLE_FIELDS.values())
 NAME_FIELDS = tuple(f + "_names" for f in MEMBER_FIELDS)

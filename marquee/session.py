@@ -44,13 +44,16 @@ def build_session(master: str | None = None, app: str = "marquee",
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir`` if the cluster
-    names one, else the session's checkpoint directory, else a folder under the
-    warehouse (registered as checkpoint directory)."""
+    names one, else the session's checkpoint directory, else, in local mode only, a
+    folder under the warehouse (registered as checkpoint directory)."""
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("on a cluster, spark.checkpoint.dir must name a folder that all nodes share")
         wh = spark.conf.get("spark.sql.warehouse.dir")
         root = wh.rstrip("/") + "/_marquee_work"
         spark.sparkContext.setCheckpointDir(root)

@@ -34,6 +34,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for staged copies that the calling job wrote in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, in name order ([] when absent)."""
     fs, p = _fs_path(spark, path)

@@ -110,13 +110,14 @@ class CollectionStore:
             S.enforce_layout(self.spark.read.parquet(path).schema, self.schema)
         self._append_log("full", path, state_key if cursor is not None else None, cursor)
 
-    def apply_changes(self, changes: DataFrame, cursor: str | None = None, compact_every: int = 16,
+    def apply_changes(self, changes: DataFrame, cursor: str | None = None, compact_every: int | None = None,
                       state_key: str = "last_modified") -> str:
         """Commit ``changes`` (documents, optionally with ``_op`` = 'delete') as a
         delta: the write is proportional to the changes, not the collection.
-        Every ``compact_every`` deltas are folded into a new snapshot."""
+        ``compact`` is a job of its own, unless ``compact_every`` asks for it after so many
+        deltas."""
         path = self.commit(changes, "delta", cursor, state_key)
-        if self.deltas_since_full() >= compact_every:
+        if compact_every and self.deltas_since_full() >= compact_every:
             path = self.compact()
         return path
 
