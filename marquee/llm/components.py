@@ -14,14 +14,17 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``,
     ``b``: whole numbers).
 
-    In each round every node joins the neighbour (or itself) that comes first in an order
-    drawn anew for the round, and the edges between the joined nodes stay.  Each round is
-    written to ``folder``, so a lost executor costs no earlier round."""
+    In each round every node joins the neighbour (or itself) that comes first, and the edges
+    between the joined nodes stay.  Every other round goes by the nodes' own order, which
+    ends stars around their smallest node at once; those between draw a new order, which
+    shortens chains of any numbering by a constant share.  Each round is written to
+    ``folder``, so a lost executor costs no earlier round."""
     edges = materialize(edges.where("a <> b").select("a", "b").distinct(), folder)
     steps = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(len(steps))).alias("place"), F.col(c).alias("id"))
+        drawn = len(steps) % 2 == 1
+        order = lambda c: F.struct((F.xxhash64(c, F.lit(len(steps))) if drawn else F.col(c)).alias("place"), F.col(c).alias("id"))
         step = both.groupBy("a").agg(F.min(order("b")).alias("first")).select(
             F.col("a").alias("node"), F.least("first", order("a"))["id"].alias("into"))
         step = materialize(step, folder)
