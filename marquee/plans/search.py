@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marquee.operators import analysis as A
 from marquee.operators import postings as PO
 from marquee.operators import search as Q
-from marquee.session import new_run_id, work_root
+from marquee.operators import suggestions as SU
+from marquee.session import materialize, new_run_id, run_folder, work_root
 from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
@@ -185,6 +186,16 @@ def zero_hit_queries(spark: SparkSession, root: str) -> DataFrame:
     return queries.join(hits, "query_id", "left_anti").select("query_id", "query_text")
 
 
+def did_you_mean(spark: SparkSession, root: str) -> DataFrame:
+    """For each request without hits, the closest rewording that the collection's own words
+    allow, and how many documents it finds (null and 0 where no word is close)."""
+    idx, missed = collection_index(spark, root), zero_hit_queries(spark, root)
+    worded = materialize(SU.reword(idx, read_index(spark, root), missed), run_folder(spark, "did_you_mean"))
+    hits = SU.suggestion_hits(idx, worded)
+    return missed.join(worded, "query_text", "left").join(hits, "suggestion", "left").select(
+        "query_id", "query_text", "suggestion", F.coalesce("hits", F.lit(0)).alias("hits"))
+
+
 def genre_facet_per_query(spark: SparkSession, root: str) -> DataFrame:
     return Q.facet_per_request(multi_field_hits(spark, root), read_index(spark, root))
 
