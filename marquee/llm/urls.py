@@ -5,7 +5,8 @@ numbers, codes and other variable segments turn into ``*``.  The templates of a
 a tree.  Each node has its share of blocked URLs, smoothed towards its parent's share (the
 root's towards the share of all URLs), and a branch that cannot be told from its siblings
 as a whole is merged into them.  URLs without a rule are blocked when their template's
-share is at least a half."""
+share is at least a half.  A branch without labelled URLs has no share: nothing speaks
+against its pages, so they are allowed."""
 
 from __future__ import annotations
 
@@ -54,26 +55,34 @@ def template_purity(urls: DataFrame, overall: float) -> DataFrame:
 
     ``urls`` has ``host``, ``template`` and ``verdict`` (null: not labelled).  Walking down
     from the root, a node whose own share lies within ``DEVIATIONS`` standard errors of the
-    share above is merged with its siblings: it keeps the share above."""
+    share above is merged with its siblings: it keeps the share above.
+
+    The purity is null where no labels speak for the template: neither its own URLs have
+    any, nor at least half of the templates in its branch (so one blocked section does not
+    condemn the host's front page)."""
     blocked = F.sum(F.when(F.col("verdict") == "block", 1).otherwise(0)).alias("blocked")
     leaves = urls.groupBy("host", "template").agg(blocked, F.count("verdict").alias("labelled"))
     steps = leaves.select("host", "template", "blocked", "labelled", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth")).withColumn(
         "node", F.slice("template", F.lit(1), F.col("depth")))
-    nodes = steps.groupBy("host", "node").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
-    lines = steps.select("host", "template", "depth", "node").join(nodes, ["host", "node"]).groupBy("host", "template").agg(
-        F.array_sort(F.collect_list(F.struct("depth", "b", "n"))).alias("line"))
+    nodes = steps.groupBy("host", "node").agg(
+        F.sum("blocked").alias("b"), F.sum("labelled").alias("n"), F.count_if(F.col("labelled") > 0).alias("known"), F.count("*").alias("templates"))
+    lines = steps.select("host", "template", "labelled", "depth", "node").join(nodes, ["host", "node"]).groupBy("host", "template").agg(
+        F.array_sort(F.collect_list(F.struct("depth", "b", "n", "known", "templates"))).alias("line"), F.max("labelled").alias("labelled"))
 
     def step(above: Column, node: Column) -> Column:
         own = _purity(node["b"], node["n"], above)
         error = F.sqrt(own * (1 - own) / (node["n"] + SMOOTHING))
         return F.when(F.abs(own - above) <= DEVIATIONS * error, above).otherwise(own)
 
-    return lines.select("host", "template", F.aggregate("line", F.lit(overall), step).alias("purity"))
+    branch = F.element_at("line", -1)
+    spoken_for = (F.col("labelled") > 0) | (2 * branch["known"] >= branch["templates"])
+    return lines.select("host", "template", F.when(spoken_for, F.aggregate("line", F.lit(overall), step)).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """A verdict for every URL: ``page_id``, ``host``, ``path``, ``rule`` (null without one),
-    ``verdict`` (``allow`` or ``block``) and ``purity`` (null where a rule decides).
+    ``verdict`` (``allow`` or ``block``) and ``purity`` (null where a rule decides, and where
+    no labelled URL speaks for or against the page).
 
     ``pages`` has ``page_id`` and ``url``.  A null URL, or one without ``://``, has an empty
     host and path and is judged like any other; repeated rows are each answered; without

@@ -52,6 +52,14 @@ def test_impure_branches_of_a_host_are_blocked(spark):
     assert (got[120], got[121]) == ("allow", "block")
 
 
+def test_branches_without_labels_are_allowed(spark):
+    blocked = [f"http://shop.example.com/de/{i}" for i in range(40)]
+    clean = ["http://shop.example.com/en/1", "http://shop.example.com/fr/a/2", "http://shop.example.com/es/3", "http://shop.example.com/", "http://other.io/en/1"]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(clean + blocked)), "page_id long, url string")).collect()}
+    assert [(got[i].verdict, got[i].purity) for i in range(5)] == [("allow", None)] * 5
+    assert all(got[i].verdict == "block" for i in range(5, 45))
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     out = identify(docs.where("doc_id % 3 = 0"), learn(docs.where("doc_id % 3 > 0")))
