@@ -69,3 +69,21 @@ def test_secrets_are_told_from_numbers_and_ids(spark, documents):
     assert clean[0] == clean[123] == 'the house token = "[SECRET]" and so'
     assert all(clean[i] == texts[i] for i in range(60, 123))
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_assigned_secrets_of_any_form(spark, documents):
+    """All credentials are made up for the test."""
+    key = hashlib.sha1(b"made up").hexdigest()
+    cases = [
+        (f"export API_TOKEN={key}\nexport HOME=/root", "export API_TOKEN=[SECRET]\nexport HOME=/root"),
+        (f"see http://a.io/v1?api_key={key}&user=bob now", "see http://a.io/v1?api_key=[SECRET]&user=bob now"),
+        ('password = "Tr0ub4dor&3" # mine', 'password = "[SECRET]" # mine'),
+        ("AWS_S3_SECRET_ACCESS_KEY_1=ab/c+d&e==\n", "AWS_S3_SECRET_ACCESS_KEY_1=[SECRET]\n"),
+        ('{"password": "on", "mode": "on"}', '{"password": "[SECRET]", "mode": "on"}'),
+        ("Authorization: Bearer abcDEFghi.jkl", "Authorization: Bearer [SECRET]"),
+        *((t, t) for t in ("The secret: never give up. Author: Smith", "token = read_token(path)", "password=${DB_PASSWORD}", "max_tokens=4096, token_count: 12",
+                           'password = ""', f"build {key} came")),
+    ]
+    docs = documents([t for t, _ in cases])
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [clean[i] for i in range(len(cases))] == [c for _, c in cases]
