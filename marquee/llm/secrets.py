@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A credential's name up to where its value begins: ``api_key=``, ``"password": "``, ``Authorization: Bearer ``.
@@ -124,9 +124,12 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """Every place of a candidate string in ``docs`` (``doc_id``, ``text`` and, as the path,
     ``source``) with its ``probability`` and ``is_secret``.
 
-    Null and empty texts have none; a null ``doc_id`` stays null;
+    A string has the highest probability of its places in the text: what is a credential in
+    one place is one in all.  Null and empty texts have none; a null ``doc_id`` stays null;
     repeated rows repeat their findings."""
-    return score_places(docs, labelled).withColumn("is_secret", F.col("probability") >= 0.5)
+    string = Window.partitionBy("doc_id", "text_key", "finding")
+    scored = score_places(docs, labelled).withColumn("probability", F.max("probability").over(string))
+    return scored.withColumn("is_secret", F.col("probability") >= 0.5)
 
 
 def mask_string(text: Column, secret: Column, mask: str) -> Column:

@@ -81,9 +81,12 @@ def test_assigned_secrets_of_any_form(spark, documents):
         ("AWS_S3_SECRET_ACCESS_KEY_1=ab/c+d&e==\n", "AWS_S3_SECRET_ACCESS_KEY_1=[SECRET]\n"),
         ('{"password": "on", "mode": "on"}', '{"password": "[SECRET]", "mode": "on"}'),
         ("Authorization: Bearer abcDEFghi.jkl", "Authorization: Bearer [SECRET]"),
+        (f"first {key} stands bare, " + "then much later " * 9 + f'token = "{key}"', "first [SECRET] stands bare, " + "then much later " * 9 + 'token = "[SECRET]"'),
         *((t, t) for t in ("The secret: never give up. Author: Smith", "token = read_token(path)", "password=${DB_PASSWORD}", "max_tokens=4096, token_count: 12",
                            'password = ""', f"build {key} came")),
     ]
     docs = documents([t for t, _ in cases])
     clean = {r.doc_id: r.text for r in redact(docs).collect()}
     assert [clean[i] for i in range(len(cases))] == [c for _, c in cases]
+    places = sorted((r.position, r.is_secret, r.finding) for r in find_secrets(docs).where("doc_id = 6").collect())
+    assert places == [(7, True, key), (cases[6][0].rindex(key) + 1, True, key)]
