@@ -1,7 +1,7 @@
 """Main text of web pages by a consensus of each host's pages.
 
-Each page scores its containers by the text they hold and votes for the generalised path
-(tags and classes, digits as ``#``) of the best.  The path with most votes on a host is
+Each page votes for the generalised path (tags and classes, digits as ``#``) of its article
+element or, without one, of the lowest container that holds nearly all its text.  The path with most votes on a host is
 where all its pages are read; a page without that path is read at its own best one."""
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ NOT_TEXT = {"nav", "header", "footer", "aside", "form", "noscript", "template",
             "menu", "object", "canvas", "audio", "video", "head"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "ul", "ol", "dl", "blockquote", "figure", "fieldset",
               "details", "center"}
+# Parts of an article, never all of it.
+PARTS = {"table", "ul", "ol", "dl", "blockquote", "figure", "details"}
+NEARLY_ALL = 0.95
 BLOCKS = CONTAINERS | NOT_TEXT - {"svg", "math", "button", "canvas"} | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "pre", "hr", "address", "figcaption",
     "summary", "thead", "tbody", "tfoot", "legend", "option"}
@@ -111,35 +114,43 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     return blocks
 
 
-def home(path: str) -> str:
-    """The outermost article (else main element) on a path; else the path itself."""
+def home(path: str) -> str | None:
+    """The outermost article (else main element) on a path, if any."""
     steps = path.split(">")
     for wanted in ("article", "main"):
         for k, step in enumerate(steps):
             if step.split(".")[0] == wanted:
                 return ">".join(steps[:k + 1])
-    return path
+    return None
 
 
-def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
-    """A path's score: the unlinked text in it, half of what lies one container below."""
-    scores: dict[str, float] = defaultdict(float)
+def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
+    """The path of the article or main element with over half of the page's unlinked text;
+    else of the lowest container with nearly all of it, lists, tables and the like apart."""
+    if not blocks:
+        return None
+    homes: dict[str, int] = defaultdict(int)
+    held: dict[str, int] = defaultdict(int)
+    total = 0
     for path, text, linked in blocks:
-        n, path = max(len(text) - linked, 0), home(path)
-        scores[path] += n
-        if ">" in path[1:]:
-            scores[path.rpartition(">")[0]] += n / 2
-    return scores
-
-
-def _best(scores: dict[str, float]) -> str | None:
-    return min(scores, key=lambda p: (-scores[p], p)) if scores else None
+        n = max(len(text) - linked, 0)
+        total += n
+        if (own := home(path)) is not None:
+            homes[own] += n
+        steps = path.split(">")
+        for k, step in enumerate(steps):
+            if step.split(".")[0] in PARTS:
+                break
+            held[">".join(steps[:k + 1])] += n
+    if homes and 2 * max(homes.values()) > total:
+        return max(homes, key=homes.__getitem__)
+    return max((p for p, n in held.items() if n >= NEARLY_ALL * total), key=lambda p: (p.count(">"), held[p], p))
 
 
 def text_at(blocks: list[tuple[str, str, int]], path: str | None) -> str:
     """The blocks in the containers with this path, or else in the page's best one."""
     inside = [t for p, t, _ in blocks if path is not None and (p == path or p.startswith(f"{path}>"))]
-    if not inside and (own := _best(container_scores(blocks))) is not None:
+    if not inside and (own := best_container(blocks)) is not None:
         inside = [t for p, t, _ in blocks if p == own or p.startswith(f"{own}>")]
     return "\n".join(inside)
 
@@ -148,7 +159,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     votes: dict[tuple[str, str], int] = defaultdict(int)
     for part in slices(batches, "html"):
         for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
-            if (path := _best(container_scores(read_blocks(html or "")))) is not None:
+            if (path := best_container(read_blocks(html or ""))) is not None:
                 votes[host, path] += 1
     yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()),
                                       pa.array(votes.values(), pa.int64())], ["host", "path", "n"])

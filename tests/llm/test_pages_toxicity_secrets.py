@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm import queries
-from marquee.llm.pages import main_texts, read_blocks, text_at
+from marquee.llm.pages import best_container, main_texts, read_blocks, text_at
 from marquee.llm.secrets import find_secrets, redact
 from marquee.llm.toxicity import build_index
 
@@ -33,6 +33,15 @@ def test_host_vote_beats_a_longer_container():
     assert text_at(blocks, ">body>div.none").startswith("long")
 
 
+def test_split_articles_stay_whole():
+    intro, story, rows = "intro " * 60, "story " * 100, "<li>" + "row " * 170
+    for inner in (f'<div class="intro">{intro}</div><div class="story">{story}</div>', f"<p>{intro}</p><ul>{rows}</ul>",
+                  f"<p>{intro}</p><table><tr><td>{story}</table>", f"<blockquote>{story}</blockquote>"):
+        blocks = read_blocks(f'<body><div class="top">Site</div><div class="post">{inner}</div></body>')
+        assert best_container(blocks) == ">body>div.post"
+        assert text_at(blocks, None) == "\n".join(t for p, t, _ in blocks if "div.post" in p)
+
+
 def test_block_index_finds_the_exact_nearest():
     rng = np.random.default_rng(2)
     terms = [f"t{i}" for i in range(30)]
