@@ -3,8 +3,9 @@
 Two equal strings of ``length`` bytes hold the same rarest-looking stretch: the least hash
 of their shorter substrings.  That hash names the bucket of a string, so equal strings meet
 in one bucket wherever they stand, and neighbouring strings of a text mostly share a bucket
-and travel as one piece.  Equal pieces are counted without their text.  Where the pieces
-of a bucket differ, their suffixes are sorted.  In suffix order, a run of suffixes that
+and travel as one piece.  Equal pieces are counted without their text.  A bucket with too
+much different text, as around a common notice, is split by the least hash of longer
+substrings, at last by that of the whole string.  Where the pieces of a bucket still differ, their suffixes are sorted.  In suffix order, a run of suffixes that
 agree in ``length`` bytes holds all places of one string; the one with no smaller position
 in the run, before or behind it, is the first, and all others have an earlier match (their
 previous factor is at least so long)."""
@@ -25,6 +26,8 @@ from marquee.session import materialize, run_folder, ship_package
 
 LENGTH = 400
 SORTED_BYTES = 1 << 20
+# Lengths of the substrings that name buckets, as shares of a string's; the next where a bucket is too large.
+CORES = (0.4, 0.7, 0.85, 0.95, 1)
 
 PIECE = "bucket long, piece long, doc_id long, doc_key long, start long, strings long, own_repeat boolean"
 
@@ -40,15 +43,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(down[:n], np.minimum.accumulate(table, axis=1).ravel()[width - 1:width - 1 + n])
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def pieces(data: np.ndarray, offsets: np.ndarray, length: int, share: float = CORES[0]) -> tuple[np.ndarray, ...]:
     """The pieces of texts that lie on end: row, start in the row, strings in the piece,
     bucket, a hash of the piece's bytes, and whether it may repeat a string of its own.
     It may if its least hash comes twice, that is, if a string behind the one that begins
-    with this hash still belongs to the piece."""
+    with this hash still belongs to the piece.  ``share`` is the length of the hashed
+    substrings; where it is 1, every string is a piece of its own."""
     n = len(data) - length + 1
     if n <= 0:
         return (*(np.zeros(0, np.int64),) * 5, np.zeros(0, bool))
-    core = length * 2 // 5
+    core = int(length * share)
     sums = prefix_sums(data)
     at = np.arange(len(data) - core + 1)
     hashes = spans(sums, at, at + core)
@@ -56,7 +60,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     row = np.searchsorted(offsets, np.arange(n), side="right") - 1
     inside = np.arange(n) + length <= offsets[row + 1]
     new = np.ones(n, bool)
-    new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1]
+    new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1] | (core == length)
     first = np.flatnonzero(new & inside)
     count = np.diff(np.append(np.searchsorted(np.flatnonzero(inside), first), inside.sum()))
     begins = np.concatenate([[0], np.cumsum(hashes[:n] == least)])
@@ -64,13 +68,29 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
             spans(sums, first, first + count + length - 1).view(np.int64), begins[first + count - 1] > begins[first])
 
 
+def _named(part: pa.RecordBatch, row, start, count, bucket, piece, own) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket), pa.array(piece), part["doc_id"].take(pa.array(row)), part["doc_key"].take(pa.array(row)), pa.array(start), pa.array(count), pa.array(own)],
+        ["bucket", "piece", "doc_id", "doc_key", "start", "strings", "own_repeat"])
+
+
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            row, start, count, bucket, piece, own = pieces(*utf8(part["text"]), length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket), pa.array(piece), part["doc_id"].take(pa.array(row)), part["doc_key"].take(pa.array(row)), pa.array(start), pa.array(count), pa.array(own)],
-                ["bucket", "piece", "doc_id", "doc_key", "start", "strings", "own_repeat"])
+            yield _named(part, *pieces(*utf8(part["text"]), length))
+    return run
+
+
+def _cut_again(length: int, share: float):
+    """Cuts the pieces at ``places`` of each text into smaller ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            data, offsets = utf8(part["text"])
+            places = [(k, o, p["start"], p["strings"] + length - 1) for k, (o, ps) in enumerate(zip(offsets.tolist(), part["places"].to_pylist())) for p in ps]
+            of, start = np.array([p[0] for p in places]), np.array([p[2] for p in places])
+            ends = np.cumsum([0, *(p[3] for p in places)])
+            row, first, *more = pieces(np.concatenate([data[o + a:o + a + n] for _, o, a, n in places]), ends, length, share)
+            yield _named(part, of[row], start[row] + first, *more)
     return run
 
 
@@ -166,7 +186,34 @@ def _remove(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, first_stays: bool = True) -> DataFrame:
+def count_pieces(cut: DataFrame, length: int) -> DataFrame:
+    """The distinct pieces that hold or could hold repeats, with their ``copies``, their first
+    place, and the ``kinds`` of pieces in their bucket and the ``size`` of these in bytes."""
+    place = F.struct("doc_id", "doc_key", "start", "strings")
+    distinct = cut.groupBy("bucket", "piece").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("own_repeat").alias("own_repeat"))
+    buckets = distinct.groupBy("bucket").agg(F.count("*").alias("kinds"), F.sum(F.col("first.strings") + (length - 1)).alias("size"))
+    return distinct.join(buckets, "bucket").where("kinds > 1 OR copies > 1 OR own_repeat")
+
+
+def cut_and_count(texts: DataFrame, length: int, folder: str, sorted_bytes: int = SORTED_BYTES) -> tuple[DataFrame, DataFrame]:
+    """All pieces of ``texts`` and their counts (see ``count_pieces``), in buckets of which
+    none has over ``sorted_bytes`` bytes to sort.  Equal strings share every name, so they
+    move to the same smaller bucket."""
+    cut = materialize(texts.where(F.octet_length("text") >= length).select("doc_id", "doc_key", "text").mapInArrow(_cut(length), PIECE), folder)
+    every, counted = cut, materialize(count_pieces(cut, length), folder)
+    done, large = counted, (F.col("size") > sorted_bytes) & ((F.col("kinds") > 1) | F.col("own_repeat"))
+    for share in CORES[1:]:
+        hot = counted.where(large).select("bucket").distinct()
+        if hot.isEmpty():
+            break
+        places = cut.join(hot, "bucket").groupBy("doc_key").agg(F.collect_set(F.struct("start", "strings")).alias("places"))
+        cut = materialize(texts.join(places, "doc_key").select("doc_id", "doc_key", "text", "places").mapInArrow(_cut_again(length, share), PIECE), folder)
+        counted = materialize(count_pieces(cut, length), folder)
+        every, done = every.union(cut), done.where(~large).union(counted)
+    return every, done
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, first_stays: bool = True, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """Texts without the bytes of strings of ``length`` bytes that stand elsewhere too, in
     the same or another document; with ``first_stays``, the first place (by ``doc_id``, then
     position) keeps them.
@@ -179,17 +226,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, first_stays: bool = Tr
     fate.
 
     Bucket names and counts are shuffled for all texts; the texts of pieces only where
-    pieces of one bucket differ, each distinct piece once."""
+    pieces of one bucket differ, each distinct piece once.  No task sorts a bucket of over
+    ``sorted_bytes`` bytes."""
     ship_package(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "repeats")
     named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("doc_key", F.xxhash64("row.doc_id", "row.text"))
     texts = named.select("doc_key", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").alias("text"))
-    cut = materialize(texts.where(F.octet_length("text") >= length).select("doc_id", "doc_key", "text").mapInArrow(_cut(length), PIECE), folder)
-
-    place = F.struct("doc_id", "doc_key", "start", "strings")
-    distinct = cut.groupBy("bucket", "piece").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("own_repeat").alias("own_repeat"))
-    buckets = distinct.groupBy("bucket").agg(F.count("*").alias("kinds"))
-    counted = materialize(distinct.join(buckets, "bucket").where("kinds > 1 OR copies > 1 OR own_repeat"), folder)
+    cut, counted = cut_and_count(texts, length, folder, sorted_bytes)
     wanted = counted.where("kinds > 1 OR own_repeat").select("first.doc_key", F.struct("bucket", "piece", "first.doc_id", "first.doc_key", "first.start", "first.strings").alias("w")).groupBy(
         "doc_key").agg(F.collect_list("w").alias("wanted"))
     bodies = texts.join(wanted, "doc_key").select("text", "wanted").mapInArrow(

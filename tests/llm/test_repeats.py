@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm.repeats import remove_repeats, suffix_ranks
+from marquee.llm.repeats import cut_and_count, remove_repeats, suffix_ranks
 
 
 def brute(rows, length, first_stays):
@@ -39,6 +39,21 @@ def test_equals_brute_force(spark):
             assert got == brute(rows, length, first_stays)
 
 
+def test_buckets_around_a_common_notice_are_split(spark, tmp_path):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    notice, near = some(34), some(39)
+    rows = list(enumerate([some(60) + (notice, near)[i % 2] + some(60) for i in range(80)] + ["z" * 300, "z" * 200 + "y"]))
+    rows += [(90, rows[3][1][20:130]), (91, rows[4][1]), (92, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    texts = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    _, counted = cut_and_count(texts, 40, str(tmp_path), 1000)
+    assert counted.where("size > 1000 AND (kinds > 1 OR own_repeat)").isEmpty()
+    for first_stays in (True, False):
+        got = {r.row.doc_id: (bytes(r.kept), sum(x.end - x.start for x in r.removed)) for r in remove_repeats(docs, 40, first_stays, 1000).collect()}
+        assert got == brute(rows, 40, first_stays)
+
+
 def test_suffix_ranks():
     data = np.frombuffer(b"banana bandana banana", np.uint8)
     ranks = suffix_ranks(data, 5)
