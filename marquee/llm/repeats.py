@@ -7,8 +7,8 @@ and travel as one piece.  Equal pieces are counted without their text.  A bucket
 much different text, as around a common notice, is split by the least hash of longer
 substrings, at last by that of the whole string.  Where the pieces of a bucket still differ, their suffixes are sorted.  In suffix order, a run of suffixes that
 agree in ``length`` bytes holds all places of one string; the one with no smaller position
-in the run, before or behind it, is the first, and all others have an earlier match (their
-previous factor is at least so long)."""
+in the run, before or behind it, is the first, and all others have an earlier match.  How
+long a match is beyond ``length`` does not matter, so no lengths are computed."""
 
 from __future__ import annotations
 
