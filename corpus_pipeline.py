@@ -7,6 +7,7 @@ their columns unchanged, so steps can be left out or run alone."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, near_duplicates, packing, secrets, toxicity
 from marquee.llm.queries import read, tokenizer_definition
@@ -20,9 +21,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates: that with the smallest id.
+
+    Rows are told apart by a key of their own, so repeated ids and null ones count too."""
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), row), run_folder(spark, "document_keys"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    kept = groups.join(rows.select("key", "row.doc_id"), "key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
