@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, near_duplicates, packing, pages, repeats, secrets, topk, toxicity, urls
+from marquee.llm import decontamination, languages, near_duplicates, packing, pages, quality, repeats, secrets, topk, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -93,3 +93,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return left.select("row.doc_id", (n_removed + F.octet_length("kept")).alias("n_bytes"), n_removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good enough to keep, and the figures that decide."""
+    judged = quality.judge_documents(read(spark, folder, "documents").select("doc_id", "text", "source"))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
