@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, near_duplicates, packing, pages, quality, repeats, secrets, topk, toxicity, urls
+from marquee.llm import decontamination, languages, near_duplicates, packing, pages, quality, repeats, secrets, topk, toxicity, urls, whitening
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,3 +99,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to keep, and the figures that decide."""
     judged = quality.judge_documents(read(spark, folder, "documents").select("doc_id", "text", "source"))
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's first eight whitened components, with the share of variance
+    that each explains."""
+    vectors = whitening.vectors_of(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.learn(vectors)
+    white = whitening.whiten(vectors.select("vec_id", "vector"), model)
+    error = whitening.identity_error(white, len(model.variances))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return white.select("row.vec_id", F.lit(model.n).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
