@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, languages, near_duplicates, packing, pages, quality, repeats, secrets, topk, toxicity, urls, whitening
+from marquee.llm import decontamination, languages, manifest, near_duplicates, packing, pages, quality, repeats, secrets, topk, toxicity, urls, whitening
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -111,3 +111,15 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
     return white.select("row.vec_id", F.lit(model.n).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, checked against a copy in which
+    one length in seven was tampered with."""
+    docs = read(spark, folder, "documents")
+    fields = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", fields(F.col("n_chars")).alias("leaf"), fields(
+        F.when(tampered, F.try_add("n_chars", F.lit(1))).otherwise(F.col("n_chars"))).alias("claimed"))
+    return manifest.prove(leaves, "lang", ["doc_id"]).select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root", "verified")
