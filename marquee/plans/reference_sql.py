@@ -7,6 +7,8 @@ Jobs that depend on stemming, ranking scores or streaming have no entry here.
 
 from __future__ import annotations
 
+import re
+
 MIN_TS = "TIMESTAMPTZ '0001-01-01 00:00:00+00'"
 ISO_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 TOKEN_RE = r"[\p{L}\p{N}]+(?:['’.][\p{L}\p{N}]+)*"
@@ -282,6 +284,49 @@ DROP_ENGLISH_STOPWORDS = (f"SELECT * FROM ({LOWERCASE_TOKENS}) WHERE term NOT IN
 
 
 
+
+def _last_changes(table: str, keys: str) -> str:
+    return f"SELECT {keys}, arg_max(operation, change_id) AS operation, arg_max(coalesce(name, ''), change_id) AS name, arg_max(name IS NULL, change_id) AS unnamed FROM log WHERE table_name = '{table}' GROUP BY {keys}"
+
+
+# The change log over the dumped tables; ``main.`` names the tables before the changes.
+APPLY_CATALOGUE_CHANGES = f"""
+WITH log AS (
+  SELECT * FROM catalogue_changes
+  WHERE operation IN ('upsert', 'delete') AND CASE table_name
+    WHEN 'person' THEN person_id IS NOT NULL WHEN 'genre' THEN genre_id IS NOT NULL
+    WHEN 'genre_film_work' THEN film_work_id IS NOT NULL AND genre_id IS NOT NULL
+    WHEN 'person_film_work' THEN film_work_id IS NOT NULL AND person_id IS NOT NULL
+    WHEN 'film_work' THEN film_work_id IS NOT NULL AND operation = 'delete' ELSE false END),
+gone AS (SELECT film_work_id AS id FROM log WHERE table_name = 'film_work'),
+touched AS (
+  SELECT film_work_id AS id FROM log
+  UNION SELECT film_work_id FROM main.person_film_work WHERE person_id IN (SELECT person_id FROM log WHERE person_id IS NOT NULL)
+  UNION SELECT film_work_id FROM main.genre_film_work WHERE genre_id IN (SELECT genre_id FROM log WHERE genre_id IS NOT NULL)),
+people AS ({_last_changes('person', 'person_id')}),
+kinds AS ({_last_changes('genre', 'genre_id')}),
+credits AS ({_last_changes('person_film_work', 'film_work_id, person_id, role')}),
+links AS ({_last_changes('genre_film_work', 'film_work_id, genre_id')}),
+new_person AS (
+  SELECT id, full_name FROM main.person WHERE id NOT IN (SELECT person_id FROM people)
+  UNION ALL SELECT person_id, CASE WHEN NOT unnamed THEN name END FROM people WHERE operation = 'upsert'),
+new_genre AS (
+  SELECT id, name FROM main.genre WHERE id NOT IN (SELECT genre_id FROM kinds)
+  UNION ALL SELECT genre_id, CASE WHEN NOT unnamed THEN name END FROM kinds WHERE operation = 'upsert'),
+new_person_film_work AS (
+  SELECT film_work_id, person_id, role FROM main.person_film_work p WHERE NOT EXISTS (
+    SELECT 1 FROM credits c WHERE c.film_work_id = p.film_work_id AND c.person_id = p.person_id AND c.role IS NOT DISTINCT FROM p.role)
+  UNION ALL SELECT film_work_id, person_id, role FROM credits WHERE operation = 'upsert'),
+new_genre_film_work AS (
+  SELECT film_work_id, genre_id FROM main.genre_film_work p WHERE NOT EXISTS (
+    SELECT 1 FROM links c WHERE c.film_work_id = p.film_work_id AND c.genre_id = p.genre_id)
+  UNION ALL SELECT film_work_id, genre_id FROM links WHERE operation = 'upsert'),
+docs AS ({re.sub(r"(FROM|JOIN) (genre_film_work|genre|person_film_work|person) ", r"\1 new_\2 ", documents_from(
+    "SELECT * FROM film_work WHERE id IN (SELECT id FROM touched) AND id NOT IN (SELECT id FROM gone)"))})
+SELECT * FROM movies_index WHERE id NOT IN (SELECT id FROM docs) AND id NOT IN (SELECT id FROM gone)
+UNION ALL SELECT * FROM docs"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -294,6 +339,7 @@ def reference_sql() -> dict[str, str]:
         "full_refresh_sync": FULL_REFRESH_SYNC,
         "incremental_sync": INCREMENTAL_SYNC,
         "resume_sync": RESUME_SYNC,
+        "apply_catalogue_changes": APPLY_CATALOGUE_CHANGES,
         "upsert_film_updates": UPSERT_FILM_UPDATES,
         "resync_given_films": RESYNC_GIVEN_FILMS,
         "sync_run_metrics": SYNC_RUN_METRICS,

@@ -37,6 +37,8 @@ PERSON_FILM_WORK = "film_work_id STRING, person_id STRING, role STRING"
 FILM_WORK_UPDATES = FILM_WORK + ", exported_at TIMESTAMP"
 BULK_LINES = "file_name STRING, line_no BIGINT, line STRING"
 SEARCH_QUERIES = "query_id BIGINT, query_text STRING, issued_at TIMESTAMP"
+CATALOGUE_CHANGES = ("change_id BIGINT, changed_at TIMESTAMP, table_name STRING, operation STRING, "
+                     "film_work_id STRING, genre_id STRING, person_id STRING, role STRING, name STRING")
 STATE_ENTRIES = "entry_id BIGINT, state_key STRING, state_value STRING, saved_at TIMESTAMP"
 
 FILM_COLUMNS = ("id", "title", "description", "rating", "type", "created", "modified")

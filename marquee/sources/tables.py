@@ -58,6 +58,10 @@ def read_updates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "film_work_updates", S.FILM_WORK_UPDATES)
 
 
+def read_catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "catalogue_changes", S.CATALOGUE_CHANGES)
+
+
 def read_bulk_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bulk_lines", S.BULK_LINES)
 
