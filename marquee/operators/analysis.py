@@ -149,28 +149,28 @@ CHAIN = (lowercase, drop_english_stop_words, stem_english, strip_possessives,
          drop_russian_stop_words, stem_russian)
 
 
-def analyze(tokens: DataFrame, upto=None) -> DataFrame:
-    """Run the chain over token rows; ``upto`` stops after that stage.  The full
-    chain runs its Python stages as one fused pass over each batch."""
-    if upto is None or upto is stem_russian:
+def analyze(tokens: DataFrame, upto=None, chain=CHAIN) -> DataFrame:
+    """Run a chain of steps over token rows; ``upto`` stops after that step.  The
+    declared chain runs its Python steps as one fused pass over each batch."""
+    if tuple(chain) == CHAIN and (upto is None or upto is stem_russian):
         ship_package(tokens.sparkSession)
         out = drop_english_stop_words(lowercase(tokens))
         return out.withColumn("term", analyze_tail("term")).where(F.col("term").isNotNull())
     out = tokens
-    for stage in CHAIN:
+    for stage in chain:
         out = stage(out)
         if stage is upto:
             break
     return out
 
 
-def analyze_documents(docs: DataFrame) -> DataFrame:
-    return analyze(tokenize_documents(docs))
+def analyze_documents(docs: DataFrame, chain=CHAIN) -> DataFrame:
+    return analyze(tokenize_documents(docs), chain=chain)
 
 
-def analyze_queries(queries: DataFrame) -> DataFrame:
-    """(query_id, pos, term): the final ru_en terms of each request's text."""
+def analyze_queries(queries: DataFrame, chain=CHAIN) -> DataFrame:
+    """(query_id, pos, term): the final terms of each request's text."""
     values = queries.select("query_id", F.lit("query").alias("field"), F.lit(None).cast("int").alias("elem"),
                             F.col("query_text").alias("value"))
     toks = tokenize_values(values, ["query_id"]).withColumn("pos", F.col("pos").cast("int"))
-    return analyze(toks).select("query_id", "pos", "term")
+    return analyze(toks, chain=chain).select("query_id", "pos", "term")

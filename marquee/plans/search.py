@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analysis as A
+from marquee.operators import chain_comparison as CC
 from marquee.operators import postings as PO
 from marquee.operators import search as Q
 from marquee.operators import suggestions as SU
@@ -200,22 +201,35 @@ def genre_facet_per_query(spark: SparkSession, root: str) -> DataFrame:
     return Q.facet_per_request(multi_field_hits(spark, root), read_index(spark, root))
 
 
-def _fuzzy_expansions(spark: SparkSession, root: str):
+def _fuzzy_expansions(idx: Q.SearchIndex, queries: DataFrame):
     from marquee.operators import fuzzy as FZ
-    queries, qt = _request_terms(spark, root)
-    idx = collection_index(spark, root)
     vocab = idx.term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS))
-    text = FZ.expand(qt, vocab, idx.variants)
+    text = FZ.expand(A.analyze_queries(queries), vocab, idx.variants)
     genres = FZ.expand(Q.keyword_requests(queries), idx.term_stats.where(F.col("field") == "genres"), idx.variants,
                        max_expansions=None)  # a whole value is no term: every close genre matches
-    return idx, text, genres
+    return text, genres
 
 
 def fuzzy_term_expansion(spark: SparkSession, root: str) -> DataFrame:
-    _, text, _ = _fuzzy_expansions(spark, root)
+    text, _ = _fuzzy_expansions(collection_index(spark, root), read_search_queries(spark, root))
     return text.select("query_id", "pos", "field", "term", "edits")
 
 
+def fuzzy_hits(idx: Q.SearchIndex, queries: DataFrame) -> DataFrame:
+    """(query_id, id, score) of every document that a request finds despite typos."""
+    return Q.fuzzy_multi_field(idx, *_fuzzy_expansions(idx, queries))
+
+
 def fuzzy_multi_field_search(spark: SparkSession, root: str) -> DataFrame:
-    idx, text, genres = _fuzzy_expansions(spark, root)
-    return Q.fuzzy_multi_field(idx, text, genres)
+    return fuzzy_hits(collection_index(spark, root), read_search_queries(spark, root))
+
+
+# ``captain's`` and ``captain`` become one term if the possessive goes before the stemmer looks.
+POSSESSIVES_FIRST = (A.lowercase, A.drop_english_stop_words, A.strip_possessives, A.stem_english,
+                     A.drop_russian_stop_words, A.stem_russian)
+
+
+def compare_analyzer_chains(spark: SparkSession, root: str, chain=POSSESSIVES_FIRST) -> DataFrame:
+    """Which hits each request gains and loses if documents and requests are analyzed with
+    ``chain`` in place of the declared one."""
+    return CC.compare_chains(read_index(spark, root), read_search_queries(spark, root), A.CHAIN, chain)
