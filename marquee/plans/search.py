@@ -22,14 +22,15 @@ from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
 # Bump when the layout or content of the materialized index changes.
-INDEX_VERSION = 6
+INDEX_VERSION = 7
 
 
 def write_search_index(docs: DataFrame, path: str) -> None:
-    postings = PO.build_postings(docs)
-    # By range down to the document, so a frequent term spreads over several tasks.
-    (postings.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term")
-     .write.partitionBy("field").parquet(f"{path}/postings"))
+    """Documents are dealt out once, before their text is split: what follows needs no other
+    shuffle, and the postings of a field or a frequent term spread over all files."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = PO.build_postings(docs.repartition(parts, "id"))
+    postings.sortWithinPartitions("field", "term").write.partitionBy("field").parquet(f"{path}/postings")
 
 
 def load_search_index(spark: SparkSession, path: str) -> Q.SearchIndex:
