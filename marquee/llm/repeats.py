@@ -26,8 +26,9 @@ from marquee.session import materialize, run_folder, ship_package
 
 LENGTH = 400
 SORTED_BYTES = 1 << 20
-# Lengths of the substrings that name buckets, as shares of a string's; the next where a bucket is too large.
-CORES = (0.4, 0.7, 0.85, 0.95, 1)
+# By how much the substrings that name buckets are shorter than a string, as a share of it; the
+# next where a bucket is too large.  Small steps keep pieces long: at 0 each string is one.
+GAPS = (0.6, 0.2, 0.065, 0.02, 0.005, 0)
 
 PIECE = "bucket long, piece long, doc_id long, doc_key long, start long, strings long, own_repeat boolean"
 
@@ -43,16 +44,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(down[:n], np.minimum.accumulate(table, axis=1).ravel()[width - 1:width - 1 + n])
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, length: int, share: float = CORES[0]) -> tuple[np.ndarray, ...]:
+def pieces(data: np.ndarray, offsets: np.ndarray, length: int, gap: float = GAPS[0]) -> tuple[np.ndarray, ...]:
     """The pieces of texts that lie on end: row, start in the row, strings in the piece,
     bucket, a hash of the piece's bytes, and whether it may repeat a string of its own.
     It may if its least hash comes twice, that is, if a string behind the one that begins
-    with this hash still belongs to the piece.  ``share`` is the length of the hashed
-    substrings; where it is 1, every string is a piece of its own."""
+    with this hash still belongs to the piece.  The hashed substrings are shorter
+    than a string by its share ``gap``; where it is 0, every string is a piece of its own."""
     n = len(data) - length + 1
     if n <= 0:
         return (*(np.zeros(0, np.int64),) * 5, np.zeros(0, bool))
-    core = int(length * share)
+    core = length - int(length * gap)
     sums = prefix_sums(data)
     at = np.arange(len(data) - core + 1)
     hashes = spans(sums, at, at + core)
@@ -81,7 +82,7 @@ def _cut(length: int):
     return run
 
 
-def _cut_again(length: int, share: float):
+def _cut_again(length: int, gap: float):
     """Cuts the pieces at ``places`` of each text into smaller ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -89,7 +90,7 @@ def _cut_again(length: int, share: float):
             places = [(k, o, p["start"], p["strings"] + length - 1) for k, (o, ps) in enumerate(zip(offsets.tolist(), part["places"].to_pylist())) for p in ps]
             of, start = np.array([p[0] for p in places]), np.array([p[2] for p in places])
             ends = np.cumsum([0, *(p[3] for p in places)])
-            row, first, *more = pieces(np.concatenate([data[o + a:o + a + n] for _, o, a, n in places]), ends, length, share)
+            row, first, *more = pieces(np.concatenate([data[o + a:o + a + n] for _, o, a, n in places]), ends, length, gap)
             yield _named(part, of[row], start[row] + first, *more)
     return run
 
@@ -202,12 +203,12 @@ def cut_and_count(texts: DataFrame, length: int, folder: str, sorted_bytes: int
     cut = materialize(texts.where(F.octet_length("text") >= length).select("doc_id", "doc_key", "text").mapInArrow(_cut(length), PIECE), folder)
     every, counted = cut, materialize(count_pieces(cut, length), folder)
     done, large = counted, (F.col("size") > sorted_bytes) & ((F.col("kinds") > 1) | F.col("own_repeat"))
-    for share in CORES[1:]:
+    for gap in GAPS[1:]:
         hot = counted.where(large).select("bucket").distinct()
         if hot.isEmpty():
             break
         places = cut.join(hot, "bucket").groupBy("doc_key").agg(F.collect_set(F.struct("start", "strings")).alias("places"))
-        cut = materialize(texts.join(places, "doc_key").select("doc_id", "doc_key", "text", "places").mapInArrow(_cut_again(length, share), PIECE), folder)
+        cut = materialize(texts.join(places, "doc_key").select("doc_id", "doc_key", "text", "places").mapInArrow(_cut_again(length, gap), PIECE), folder)
         counted = materialize(count_pieces(cut, length), folder)
         every, done = every.union(cut), done.where(~large).union(counted)
     return every, done
