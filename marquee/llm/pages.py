@@ -19,7 +19,8 @@ from marquee.llm.arrow import slices
 from marquee.llm.urls import host_of
 from marquee.session import ship_package
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|<[!?/][^>]*>""", re.S)
+# The last choice is a tag that never ends: it and all behind it is text, which keeps the search linear.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|<[!?/][^>]*+>|(<[a-zA-Z!?/].*)""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CLASSES = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -31,6 +32,8 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "ul"
 # Parts of an article, never all of it.
 PARTS = {"table", "ul", "ol", "dl", "blockquote", "figure", "details"}
 NEARLY_ALL = 0.95
+# Containers nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 256
 BLOCKS = CONTAINERS | NOT_TEXT - {"svg", "math", "button", "canvas"} | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "pre", "hr", "address", "figcaption",
     "summary", "thead", "tbody", "tfoot", "legend", "option"}
@@ -77,6 +80,8 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     while m := TAG.search(html, at):
         add(html[at:m.start()])
         at = m.end()
+        if m[4]:
+            add(m[4])
         if not m[2]:
             continue
         tag, attributes = m[2].lower(), m[3]
@@ -91,7 +96,7 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
                 del stack[depth:]
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+            end = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if tag == "br":
@@ -106,7 +111,7 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
             stack.pop()
         drop = tag in NOT_TEXT or bool(attributes) and tag not in ("html", "body", "main", "article") and _unwanted(attributes) \
             or tag == "article" and "comment" in attributes.lower()
-        if drop or tag in CONTAINERS:
+        if (drop or tag in CONTAINERS) and len(stack) <= DEEPEST:
             close()
             stack.append((tag, f"{stack[-1][1]}>{_step(tag, attributes)}", drop or stack[-1][2]))
     add(html[at:])
@@ -131,10 +136,11 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
         return None
     homes: dict[str, int] = defaultdict(int)
     held: dict[str, int] = defaultdict(int)
-    total = 0
+    sizes: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
-        n = max(len(text) - linked, 0)
-        total += n
+        sizes[path] += max(len(text) - linked, 0)
+    total = sum(sizes.values())
+    for path, n in sizes.items():
         if (own := home(path)) is not None:
             homes[own] += n
         steps = path.split(">")

@@ -2,6 +2,7 @@
 and credentials here are made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ def test_main_text_without_its_surroundings(spark):
     assert got == [(1, TEXT), (1, "again"), (2, TEXT), (3, ""), (4, ""), (5, "plain <text>"), (6, "<p class=x")]
 
 
+def test_malformed_pages_take_linear_time():
+    n = 1 << 20
+    began = time.process_time()
+    for part in ("<a", "<a x", '<a b="', "</a", "<!x", "<div>", "<div></p>", "<p>x<div class=c>", "<script></script", "<li>", "&lt", "= <"):
+        blocks = read_blocks(part * (n // len(part)))
+        text_at(blocks, best_container(blocks))
+    assert time.process_time() - began < 60
+    assert read_blocks("<p>one</p>two <b") == [("", "one", 0), ("", "two <b", 0)]
+
+
 def test_host_vote_beats_a_longer_container():
     blocks = read_blocks('<body><div class="text"><p>short</p></div><div class="archive"><p>' + "long " * 50 + "</p></div></body>")
     assert text_at(blocks, ">body>div.text") == "short"
