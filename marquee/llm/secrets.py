@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize, run_folder
+
 # A credential's name up to where its value begins: ``api_key=``, ``"password": "``, ``Authorization: Bearer ``.
 ASSIGNMENT = (r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization|entication)?|bearer|credentials?)"
               r"(?![a-z]|(?<=[A-Z])[A-Z])[A-Za-z_.-]{0,30}+[0-9]{0,2}+\\?[\"']?\]?[ \t]*+[:=]{1,2}+>?[ \t]*+(?:(?i:bearer|basic)[ \t]++)?+")
@@ -112,8 +114,9 @@ def score_findings(findings: DataFrame, labelled: DataFrame, limit: int = LABELL
 
 
 def score_places(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """Every place of a candidate string with its own ``probability``."""
-    findings = find_candidates(docs)
+    """Every place of a candidate string with its own ``probability``.  The candidates are
+    written once, as training, labels and scores all read them."""
+    findings = materialize(find_candidates(docs), run_folder(docs.sparkSession, "secrets"))
     if labelled is not None:
         return score_findings(findings, labelled)
     plain = plain_label(F.col("finding"), F.col("before"), F.col("after")).cast("double")
