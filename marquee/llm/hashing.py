@@ -1,22 +1,24 @@
-"""Polynomial 64-bit hashes of many substrings of one array at once."""
+"""Polynomial hashes of many substrings of one array at once.
+
+Each substring is hashed modulo two primes.  (Modulo a power of two, some different texts would
+collide whatever the base.)"""
 
 from __future__ import annotations
 
 import numpy as np
 
-BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+PRIMES = np.array([[2 ** 31 - 1], [2 ** 31 - 19]])
+BASES = ((1_103_515_245, 1_640_531_527), (pow(1_103_515_245, -1, 2 ** 31 - 1), pow(1_640_531_527, -1, 2 ** 31 - 19)))
+# Powers of the bases and of their inverses, as far as they were needed so far.
+_powers = [np.ones((2, 1), np.int64) for _ in BASES]
 
 
 def _grow(n: int) -> None:
-    global _powers, _inverses
-    if n >= len(_powers):
-        size = max(n + 1, 2 * len(_powers))
-        for name, factor in (("_powers", BASE), ("_inverses", pow(BASE, -1, 1 << 64))):
-            steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
-            globals()[name] = np.multiply.accumulate(steps)
+    for k, bases in enumerate(BASES):
+        while _powers[k].shape[1] <= n:
+            known = _powers[k]
+            step = np.array([[pow(b, known.shape[1], int(p))] for b, p in zip(bases, PRIMES[:, 0])])
+            _powers[k] = np.concatenate([known, known * step % PRIMES], axis=1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,18 +33,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def prefix_sums(symbols: np.ndarray) -> np.ndarray:
     """Sums from which ``spans`` takes the hash of any substring of ``symbols``."""
-    _grow(len(symbols) + 1)
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    values = symbols.astype(np.uint64)
-    values += np.uint64(1)
-    values *= _powers[:len(symbols)]
-    np.cumsum(values, out=sums[1:])
+    n = len(symbols)
+    _grow(n)
+    sums = np.zeros((2, n + 1), np.int64)
+    terms = _powers[0][:, :n] * (symbols.astype(np.int64) + 1)
+    if n and (int(symbols.max()) + 1) * n >= 2 ** 32:  # else their sum stays below 2 ** 63
+        terms %= PRIMES
+    np.cumsum(terms, axis=1, out=sums[:, 1:])
     return sums
 
 
 def spans(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of the substrings [first, last); equal substrings have equal hashes."""
-    return mix((sums[last] - sums[first]) * _inverses[first])
+    both = (sums[:, last] - sums[:, first]) % PRIMES * _powers[1][:, first] % PRIMES
+    return mix((both[0] << 31 | both[1]).astype(np.uint64))
 
 
 def word_hashes(symbols: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

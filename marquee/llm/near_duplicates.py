@@ -49,10 +49,10 @@ def shingles(column: pa.Array, width: int) -> list[np.ndarray]:
         if b - a >= width:
             found.append(np.unique(grams[a:b - width + 1]))
         else:
-            whole = np.uint64(b - a)
-            for w in words[a:b]:
-                whole = mix(np.array([whole + w]))[0]
-            found.append(np.array([whole] if b > a else [], np.uint64))
+            whole = np.full(int(b > a), b - a, np.uint64)
+            for k in range(a, b):
+                whole = mix(whole + words[k:k + 1])
+            found.append(whole)
     return found
 
 
