@@ -79,6 +79,10 @@ def _is_number(v: Column) -> Column:
     return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
+# A number as JSON or a form field has it.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _finite(d: Column) -> Column:
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
@@ -89,7 +93,8 @@ def _elements(v: Column) -> Column:
 
 def _rating_ok(v: Column) -> Column:
     d = F.try_variant_get(v, "$", "double")
-    as_text = F.try_variant_get(v, "$", "string").try_cast("double")
+    text = F.try_variant_get(v, "$", "string")
+    as_text = F.when(text.rlike(NUMBER), text.try_cast("double"))  # the cast alone takes "1.5d", too
     return (_is_null(v) | (_is_number(v) & _finite(d))
             | ((_type(v) == F.lit("STRING")) & _finite(as_text)))
 

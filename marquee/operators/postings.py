@@ -61,8 +61,12 @@ def term_stats(postings: DataFrame) -> DataFrame:
     return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def field_totals(postings: DataFrame) -> DataFrame:
+    """Per field: documents (elements) with a posting, and the sum of their lengths."""
+    per_doc = postings.groupBy("field", "id", "elem").agg(F.first("dl").alias("dl"))
+    return per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("dl").alias("length"))
+
+
 def field_stats(postings: DataFrame) -> DataFrame:
     """Per field: documents (elements) with a posting, and their mean length."""
-    per_doc = postings.groupBy("field", "id", "elem").agg(F.first("dl").alias("dl"))
-    return per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"),
-                                        F.avg("dl").cast("double").alias("avg_dl"))
+    return field_totals(postings).select("field", "n_docs", (F.col("length") / F.col("n_docs")).alias("avg_dl"))

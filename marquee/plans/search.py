@@ -25,7 +25,7 @@ from marquee.sources.tables import read_index, read_search_queries, table_path
 INDEX_VERSION = 7
 
 
-def write_search_index(docs: DataFrame, path: str) -> None:
+def write_postings(docs: DataFrame, path: str) -> None:
     """Documents are dealt out once, before their text is split: what follows needs no other
     shuffle, and the postings of a field or a frequent term spread over all files."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +54,7 @@ def index_for_docs(spark: SparkSession, docs: DataFrame, path: str) -> Q.SearchI
     built = [n for n in files.list_names(spark, path) if files.committed(spark, f"{path}/{n}/postings")]
     name = built[0] if built else new_run_id()
     if not built:
-        write_search_index(docs, f"{path}/{name}")
+        write_postings(docs, f"{path}/{name}")
     return load_search_index(spark, f"{path}/{name}")
 
 

@@ -28,6 +28,8 @@ from marquee.sources.store import CollectionStore
 from marquee.sources.tables import Catalog, read_catalog, read_state_entries, read_updates, table_path
 
 BATCH_SIZE = 100
+# Reads join all deltas since the last snapshot, so long runs of passes fold them now and then.
+COMPACT_EVERY = 64
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def load_films(catalog: Catalog, films: DataFrame, index: DataFrame | None, stor
         C.format_cursor(prev).alias("previous"),
     ).collect()[0]
     cursor = stats["cursor"] or stats["previous"]
-    D.rejects(staged).write.parquet(rejects_path)
+    D.rejects(staged).write.parquet(f"{rejects_path}/run={new_run_id()}")  # a retry writes its own
     snapshot = store.apply_changes(D.documents_from_stage(staged), None if previous_cursor is None else cursor)
     files.remove(store.spark, staging)
     return PassResult(store.current(), cursor, stats["selected"], stats["built"], stats["rejected"],
@@ -97,6 +99,8 @@ def continue_sync(spark: SparkSession, catalog: Catalog, path: str, rejects_path
     """The next pass over the collection kept at ``path``: it selects what changed after
     the cursor that the last pass saved there.  A pass that fails leaves both as they were."""
     store = CollectionStore(spark, path)
+    if store.deltas_since_full() >= COMPACT_EVERY:
+        store.compact()
     return sync_pass(spark, catalog, None, store.cursor(), store, rejects_path)
 
 
@@ -208,24 +212,19 @@ def upsert_film_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_postings_after_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the change exports, then bring the collection's search index in
-    step: postings of replaced documents are dropped, the new documents'
-    postings added, and the statistics recomputed from the result.  The
-    postings are written partitioned by field."""
-    from marquee.operators import postings as PO
-    from marquee.plans.search import collection_index, load_search_index
+    """Apply the change exports, then bring the collection's search index in step: a new
+    segment holds the postings of the changed documents and corrects the statistics."""
+    from marquee.plans.search import collection_index
+    from marquee.plans.segments import SegmentedIndex
     catalog = read_catalog(spark, root)
     films = latest_versions(read_updates(spark, root)).select(*D.S.FILM_COLUMNS)
     folder = run_folder(spark, "refresh_postings_after_upsert")
     store = CollectionStore(spark, f"{folder}/collection")
     store.adopt(table_path(root, "movies_index"))
     result = load_films(catalog, films, None, store, None, f"{folder}/rejects")
-    before = collection_index(spark, root).postings
-    kept = before.join(result.documents.select("id"), "id", "left_anti")
-    postings = kept.unionByName(PO.build_postings(result.documents))
-    (postings.repartition("field", "term").sortWithinPartitions("field", "term")
-     .write.partitionBy("field").parquet(f"{folder}/index/postings"))
-    return load_search_index(spark, f"{folder}/index").postings
+    index = SegmentedIndex(collection_index(spark, root), f"{folder}/index")
+    index.upsert(result.documents)
+    return index.index().postings
 
 
 def resync_given_films(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
