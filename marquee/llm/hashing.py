@@ -1,24 +1,23 @@
 """Polynomial hashes of many substrings of one array at once.
 
-Each substring is hashed modulo two primes.  (Modulo a power of two, some different texts would
-collide whatever the base.)"""
+Each substring is hashed modulo the prime 2 ** 31 - 1, with two bases.  (Modulo a power of two,
+some different texts would collide whatever the base.)"""
 
 from __future__ import annotations
 
 import numpy as np
 
-PRIMES = np.array([[2 ** 31 - 1], [2 ** 31 - 19]])
-BASES = ((1_103_515_245, 1_640_531_527), (pow(1_103_515_245, -1, 2 ** 31 - 1), pow(1_640_531_527, -1, 2 ** 31 - 19)))
-# Powers of the bases and of their inverses, as far as they were needed so far.
-_powers = [np.ones((2, 1), np.int64) for _ in BASES]
+PRIME = 2 ** 31 - 1
+BASES = (1_103_515_245, 1_640_531_527)
+# For each base: its powers and those of its inverse, as far as they were needed so far.
+_powers = [[np.ones(1, np.int64), np.ones(1, np.int64)] for _ in BASES]
 
 
 def _grow(n: int) -> None:
-    for k, bases in enumerate(BASES):
-        while _powers[k].shape[1] <= n:
-            known = _powers[k]
-            step = np.array([[pow(b, known.shape[1], int(p))] for b, p in zip(bases, PRIMES[:, 0])])
-            _powers[k] = np.concatenate([known, known * step % PRIMES], axis=1)
+    for base, tables in zip(BASES, _powers):
+        for k, factor in enumerate((base, pow(base, -1, PRIME))):
+            while len(tables[k]) <= n:
+                tables[k] = np.concatenate([tables[k], tables[k] * pow(factor, len(tables[k]), PRIME) % PRIME])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,22 +30,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def prefix_sums(symbols: np.ndarray) -> np.ndarray:
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """Whole numbers below 2 ** 62 modulo the prime (without a division), in place."""
+    high = x >> 31
+    x &= PRIME
+    x += high
+    x -= PRIME * (x >= PRIME)
+    return x
+
+
+def prefix_sums(symbols: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sums from which ``spans`` takes the hash of any substring of ``symbols``."""
     n = len(symbols)
     _grow(n)
-    sums = np.zeros((2, n + 1), np.int64)
-    terms = _powers[0][:, :n] * (symbols.astype(np.int64) + 1)
-    if n and (int(symbols.max()) + 1) * n >= 2 ** 32:  # else their sum stays below 2 ** 63
-        terms %= PRIMES
-    np.cumsum(terms, axis=1, out=sums[:, 1:])
-    return sums
+    values, found = symbols.astype(np.int64) + 1, []
+    small = not n or int(values.max()) * n < 2 ** 31  # then all sums stay below 2 ** 62
+    for powers, _ in _powers:
+        terms = powers[:n] * values
+        sums = np.zeros(n + 1, np.int64)
+        np.cumsum(terms if small else _reduce(terms), out=sums[1:])
+        found.append(sums)
+    return tuple(found)
 
 
-def spans(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def spans(sums: tuple[np.ndarray, ...], first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of the substrings [first, last); equal substrings have equal hashes."""
-    both = (sums[:, last] - sums[:, first]) % PRIMES * _powers[1][:, first] % PRIMES
-    return mix((both[0] << 31 | both[1]).astype(np.uint64))
+    a, b = (_reduce(_reduce(s[last] - s[first]) * inverse[first]) for s, (_, inverse) in zip(sums, _powers))
+    return mix((a << 31 | b).astype(np.uint64))
 
 
 def word_hashes(symbols: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
