@@ -109,6 +109,7 @@ def score_findings(findings: DataFrame, labelled: DataFrame, limit: int = LABELL
         return findings.withColumn("probability", F.lit(labels[0] if labels else 1.0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7).fit(vectors.transform(known))
+    forest = forest.copy()  # without the training summary, which holds the session and can't go to tasks once rows were observed
     scored = forest.transform(vectors.transform(with_features(findings)))
     return scored.select(*[findings[c] if c not in FEATURES else F.col(c) for c in findings.columns], vector_to_array("probability")[1].alias("probability"))
 
