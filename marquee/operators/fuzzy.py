@@ -1,12 +1,17 @@
 """Fuzzy term expansion, as a search engine's ``fuzziness: auto`` does it.
 
 Allowed edits depend on the request term's length: 0 for 1-2 characters, 1 for
-3-5, 2 above.  Candidate pairs come from an equi-join on deletion variants:
-when two strings are within k edits (swaps included), deleting at most k
-characters from each yields a common string.  Only vocabulary variants long
-enough to meet some request are generated, so short, very common variants do
-not form hot join keys.  The exact distance is then computed on the candidate
-pairs only, in Arrow batches.
+3-5, 2 above.  Candidate pairs come from an equi-join on keys that close strings
+share; the exact distance is then computed on these pairs only, in Arrow batches.
+
+Words of up to ``SHORT_TERM`` characters meet on deletion variants: when two
+strings are within k edits (swaps included), deleting at most k characters from
+each yields a common string.  Only vocabulary variants long enough to meet some
+request are generated, so short, very common variants do not form hot join keys.
+
+Longer words meet on segments.  An edit touches at most two of five segments (a
+swap may lie across a border), so two edits leave one whole, at most two places
+from where it was.  A word has five keys then, however long it is.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from marquee.functions.edits import osa_distance
 from marquee.session import ship_package
 
 MAX_EXPANSIONS = 50
+SHORT_TERM = 20
+SEGMENTS = 5
 FUZZY_FIELDS = ("title", "description", "actors_names", "writers_names")
 
 _DEL1 = "transform(sequence(1, char_length({t})), i -> concat(substr({t}, 1, i - 1), substr({t}, i + 1)))"
@@ -35,7 +42,8 @@ def allowed_edits(term) -> "F.Column":
 
 def _variants(df: DataFrame, term: str, max_d, min_len1: int = 0, min_len2: int = 0) -> DataFrame:
     """Rows of ``df`` with (variant, d): the term itself (d = 0) and its
-    deletion variants up to ``max_d`` deletions (a column or int)."""
+    deletion variants up to ``max_d`` deletions (a column or int).  Terms too long to
+    be within two edits of a short one have none."""
     t = f"`{term}`"
     zero = F.array(F.struct(F.col(term).alias("v"), F.lit(0).alias("d")))
     one = F.transform(F.expr(_DEL1.format(t=t)), lambda v: F.struct(v.alias("v"), F.lit(1).alias("d")))
@@ -47,22 +55,47 @@ def _variants(df: DataFrame, term: str, max_d, min_len1: int = 0, min_len2: int
     keep = F.filter(F.array_distinct(allv), lambda s: (s["d"] == 0)
                     | ((s["d"] == 1) & (F.char_length(s["v"]) >= min_len1))
                     | ((s["d"] == 2) & (F.char_length(s["v"]) >= min_len2)))
-    return df.select("*", F.explode(keep).alias("__var")).select(
+    return df.where(F.char_length(term) <= SHORT_TERM + 2).select("*", F.explode(keep).alias("__var")).select(
         "*", F.col("__var")["v"].alias("variant"), F.col("__var")["d"].alias("d")).drop("__var")
 
 
+def _segment_key(length: str, i: str, start: str) -> str:
+    """SQL of the key of segment ``i`` of a term of ``length``, read from ``t`` at ``start``."""
+    size = f"CAST(({i} + 1) * {length} DIV {SEGMENTS} - {i} * {length} DIV {SEGMENTS} AS INT)"
+    return f"concat('#', hex(xxhash64({length}, {i}, substr(t, CAST({start} AS INT) + 1, {size}))))"
+
+
+def _term_segments(terms: DataFrame) -> DataFrame:
+    """(variant, term, dt): the segments of the long ones among ``terms``."""
+    keys = f"transform(sequence(0, {SEGMENTS - 1}), i -> {_segment_key('char_length(t)', 'i', f'i * char_length(t) DIV {SEGMENTS}')})"
+    return (terms.where(F.char_length("term") > SHORT_TERM).withColumn("t", F.col("term"))
+            .select(F.explode(F.expr(keys)).alias("variant"), "term", F.lit(0).alias("dt")))
+
+
+def _request_segments(requests: DataFrame) -> DataFrame:
+    """(qterm, k, variant, dq): wherever a long term's segment may lie in a request term."""
+    places = (requests.where(F.char_length("qterm") > SHORT_TERM - 2).withColumn("t", F.col("qterm"))
+              .withColumn("n", F.explode(F.expr("sequence(char_length(t) - 2, char_length(t) + 2)")))
+              .where(F.col("n") > SHORT_TERM)
+              .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))))
+              .withColumn("start", F.explode(F.expr(f"transform(sequence(-2, 2), s -> i * n DIV {SEGMENTS} + s)")))
+              .where("start >= 0"))
+    return places.select("qterm", "k", F.expr(_segment_key("n", "i", "start")).alias("variant"), F.lit(0).alias("dq"))
+
+
 @pandas_udf(T.IntegerType())
 def osa(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
+    """The distance up to two edits; 3 beyond."""
+    return pd.Series([osa_distance(x, y, limit=2) for x, y in zip(a, b)], dtype="int32")
 
 
 def deletion_dictionary(terms: DataFrame) -> DataFrame:
-    """(variant, term, dt): every distinct term with its deletion variants (up to
-    two deletions), pruned to variants long enough to meet some request term.
+    """(variant, term, dt): every distinct term with its keys: deletion variants (up to
+    two deletions, pruned to those long enough to meet some request term) or segments.
     Built once per index over distinct terms, whatever field they occur in."""
     distinct = terms.select("term").distinct()
-    return (_variants(distinct, "term", 2, min_len1=2, min_len2=4)
-            .select("variant", "term", F.col("d").alias("dt")))
+    short = _variants(distinct.where(F.char_length("term") <= SHORT_TERM), "term", 2, min_len1=2, min_len2=4)
+    return short.select("variant", "term", F.col("d").alias("dt")).union(_term_segments(distinct))
 
 
 def expand(qterms: DataFrame, vocab: DataFrame, variants: DataFrame | None = None,
@@ -84,7 +117,8 @@ def expand(qterms: DataFrame, vocab: DataFrame, variants: DataFrame | None = Non
     q = q.join(near, F.char_length("qterm") == F.col("ql"), "left_semi")
     # Distinct request terms meet the dictionary once; requests join back later.
     uq = q.select("qterm", "k").distinct()
-    qv = _variants(uq, "qterm", F.col("k")).withColumnRenamed("d", "dq")
+    qv = (_variants(uq, "qterm", F.col("k")).select("qterm", "k", "variant", F.col("d").alias("dq"))
+          .union(_request_segments(uq)))
     pairs = (qv.join(dictionary, "variant")
              .where((F.col("dq") <= F.col("k")) & (F.col("dt") <= F.col("k"))
                     & (F.abs(F.char_length("qterm") - F.char_length("term")) <= F.col("k")))

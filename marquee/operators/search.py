@@ -13,11 +13,15 @@ with N = documents having the field.  Keyword fields use tf = dl = 1.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators import fuzzy as FZ
+
 K1 = 1.2
 B = 0.75
 MULTI_FIELDS = ("title", "description", "genres", "actors_names", "writers_names")
@@ -31,7 +35,19 @@ class SearchIndex:
     postings: DataFrame
     term_stats: DataFrame
     field_stats: DataFrame
-    variants: DataFrame | None = None   # deletion dictionary for fuzzy search
+    # Stores a table that follows from the others, under a name, when it is first asked for.
+    keep: Callable[[str, Callable[[], DataFrame]], DataFrame] = lambda name, build: build()
+
+    @cached_property
+    def variants(self) -> DataFrame:
+        """The dictionary for fuzzy search."""
+        terms = self.term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS, "genres"))
+        return self.keep("variants", lambda: FZ.deletion_dictionary(terms).repartition("variant").sortWithinPartitions("variant"))
+
+    @cached_property
+    def impacts(self) -> DataFrame:
+        """What each term can add to a document's score at most."""
+        return self.keep("impacts", lambda: term_impacts(self.postings, self.field_stats))
 
 
 def bm25(idf: Column, tf: Column, dl: Column, avg_dl: Column) -> Column:
@@ -138,6 +154,45 @@ def ranked(hits: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
 
 
+def term_impacts(postings: DataFrame, field_stats: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
+    """(field, term, best, kth) over the fields of a best-field search: the greatest score
+    of a posting at idf 1, and a score that at least ``k`` postings reach (null if there are
+    fewer).  Scores are counted by steps of 1/64, so a frequent term is never sorted."""
+    score = bm25(F.lit(1.0), F.col("tf"), F.col("dl"), F.col("avg_dl"))
+    steps = (postings.where(F.col("field").isin(*MULTI_FIELDS)).join(F.broadcast(field_stats), "field")
+             .select("field", "term", score.alias("score"), F.floor(score * 64).alias("step"))
+             .groupBy("field", "term", "step").agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("best")))
+    reached = F.sum("n").over(Window.partitionBy("field", "term").orderBy(F.desc("step")))
+    return (steps.withColumn("reached", reached).groupBy("field", "term")
+            .agg(F.max("best").alias("best"), (F.max(F.when(F.col("reached") >= k, F.col("step"))) / 64).alias("kth")))
+
+
+def page_scores(idx: SearchIndex, qterms: DataFrame, queries: DataFrame) -> DataFrame:
+    """Like ``term_scores`` over the fields of a best-field search, without what can't matter
+    for a request's first page.
+
+    If ten documents reach a score by one term alone, no document below it is on the page.  So
+    a posting is left out if its field stays below even with the best scores of the request's
+    other terms.  A term that is left out at its best is never looked up.  The margin covers scores
+    that are equal once rounded."""
+    text_fields = [f for f in MULTI_FIELDS if f != "genres"]
+    terms = weighted_terms(idx, qterms, text_fields).unionByName(
+        weighted_terms(idx, keyword_requests(queries), ["genres"])).join(idx.impacts, ["field", "term"])
+    most = F.col("idf") * F.col("best")
+    page = F.max(F.col("idf") * F.col("kth")).over(Window.partitionBy("query_id"))
+    others = F.sum(most).over(Window.partitionBy("query_id", "field")) - most
+    needed = F.coalesce(page - others - F.lit(0.0002), F.lit(0.0))
+    useful = terms.withColumn("needed", needed).where(most >= F.col("needed"))
+    found = useful.join(idx.postings.where(F.col("field").isin(*MULTI_FIELDS)), ["field", "term"])
+    score = bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avg_dl"))
+    return found.select("query_id", "field", "id", "needed", score.alias("score")).where("score >= needed")
+
+
+def first_page(idx: SearchIndex, qterms: DataFrame, queries: DataFrame) -> DataFrame:
+    """The first page of a best-field search: what ``ranked`` makes of all hits."""
+    return ranked(best_field(page_scores(idx, qterms, queries), MULTI_FIELDS))
+
+
 def hit_counts(hits: DataFrame, queries: DataFrame) -> DataFrame:
     n = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("hits"))
     return (queries.select("query_id").join(n, "query_id", "left")

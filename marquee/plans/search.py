@@ -22,7 +22,7 @@ from marquee.sources import files
 from marquee.sources.tables import read_index, read_search_queries, table_path
 
 # Bump when the layout or content of the materialized index changes.
-INDEX_VERSION = 7
+INDEX_VERSION = 8
 
 
 def write_postings(docs: DataFrame, path: str) -> None:
@@ -38,14 +38,13 @@ def load_search_index(spark: SparkSession, path: str) -> Q.SearchIndex:
     if not files.committed(spark, f"{path}/field_stats"):  # written last
         PO.term_stats(postings).write.mode("overwrite").parquet(f"{path}/term_stats")
         PO.field_stats(postings).write.mode("overwrite").parquet(f"{path}/field_stats")
-    term_stats = spark.read.parquet(f"{path}/term_stats")
-    if not files.committed(spark, f"{path}/variants"):
-        from marquee.operators import fuzzy as FZ
-        fuzzy_terms = term_stats.where(F.col("field").isin(*FZ.FUZZY_FIELDS, "genres"))
-        (FZ.deletion_dictionary(fuzzy_terms).repartition("variant").sortWithinPartitions("variant")
-         .write.mode("overwrite").parquet(f"{path}/variants"))
-    return Q.SearchIndex(postings, term_stats, spark.read.parquet(f"{path}/field_stats"),
-                         spark.read.parquet(f"{path}/variants"))
+
+    def keep(name, build):
+        if not files.committed(spark, f"{path}/{name}"):
+            build().write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    return Q.SearchIndex(postings, spark.read.parquet(f"{path}/term_stats"), spark.read.parquet(f"{path}/field_stats"), keep)
 
 
 def index_for_docs(spark: SparkSession, docs: DataFrame, path: str) -> Q.SearchIndex:
@@ -139,9 +138,18 @@ def nested_actor_all_terms(spark: SparkSession, root: str) -> DataFrame:
     return Q.nested_match(collection_index(spark, root), qt, "actors.name", all_terms=True)
 
 
+def once_per_text(queries: DataFrame, answer) -> DataFrame:
+    """``answer(requests)``, asked only once for requests of equal text: popular ones come
+    thousands of times.  Every request gets the rows of its text."""
+    texts = queries.where("query_text IS NOT NULL").groupBy("query_text").agg(F.min("query_id").alias("query_id"))
+    answers = answer(texts)
+    same = queries.join(texts.withColumnRenamed("query_id", "asked"), "query_text").select("query_id", "asked")
+    return (answers.withColumnRenamed("query_id", "asked").join(same, "asked").select(*answers.columns))
+
+
 def multi_field_hits(spark: SparkSession, root: str) -> DataFrame:
-    queries, qt = _request_terms(spark, root)
-    return Q.multi_field(collection_index(spark, root), qt, queries)
+    idx = collection_index(spark, root)
+    return once_per_text(read_search_queries(spark, root), lambda q: Q.multi_field(idx, A.analyze_queries(q), q))
 
 
 def multi_field_search(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +168,8 @@ def query_string_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_page_hits(spark: SparkSession, root: str) -> DataFrame:
-    return Q.ranked(multi_field_hits(spark, root))
+    idx = collection_index(spark, root)
+    return once_per_text(read_search_queries(spark, root), lambda q: Q.first_page(idx, A.analyze_queries(q), q))
 
 
 def search_results_with_source(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +179,9 @@ def search_results_with_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_hits(spark: SparkSession, root: str) -> DataFrame:
-    return Q.hit_counts(multi_field_hits(spark, root), read_search_queries(spark, root))
+    idx, queries = collection_index(spark, root), read_search_queries(spark, root)
+    counts = once_per_text(queries, lambda q: Q.hit_counts(Q.multi_field(idx, A.analyze_queries(q), q), q))
+    return queries.select("query_id").join(counts, "query_id", "left").select("query_id", F.coalesce("hits", F.lit(0)).alias("hits"))
 
 
 def approx_hit_counts(spark: SparkSession, root: str, cap: int = 10_000) -> DataFrame:
@@ -199,7 +210,9 @@ def did_you_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_facet_per_query(spark: SparkSession, root: str) -> DataFrame:
-    return Q.facet_per_request(multi_field_hits(spark, root), read_index(spark, root))
+    idx, docs = collection_index(spark, root), read_index(spark, root)
+    return once_per_text(read_search_queries(spark, root),
+                         lambda q: Q.facet_per_request(Q.multi_field(idx, A.analyze_queries(q), q), docs))
 
 
 def _fuzzy_expansions(idx: Q.SearchIndex, queries: DataFrame):
@@ -222,7 +235,8 @@ def fuzzy_hits(idx: Q.SearchIndex, queries: DataFrame) -> DataFrame:
 
 
 def fuzzy_multi_field_search(spark: SparkSession, root: str) -> DataFrame:
-    return fuzzy_hits(collection_index(spark, root), read_search_queries(spark, root))
+    idx = collection_index(spark, root)
+    return once_per_text(read_search_queries(spark, root), lambda q: fuzzy_hits(idx, q))
 
 
 # ``captain's`` and ``captain`` become one term if the possessive goes before the stemmer looks.

@@ -3,6 +3,7 @@ and fuzzy expansion against all-pairs edit distances."""
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -135,6 +136,41 @@ def test_fuzzy_expansion_matches_all_pairs(spark, root, idx, qterms):
     assert stored == want
 
 
+def test_fuzzy_expansion_of_long_words(spark):
+    """Made-up words around the length at which segments take over from deletion variants."""
+    rng = random.Random(5)
+
+    def edited(word):
+        i, c = rng.randrange(len(word) - 1), rng.choice("abcde")
+        return rng.choice([word[:i] + word[i + 1:], word[:i] + c + word[i:], word[:i] + c + word[i + 1:],
+                           word[:i] + word[i + 1] + word[i] + word[i + 2:]])
+
+    words = {"".join(rng.choice("abcde") for _ in range(n)) for n in range(17, 28) for _ in range(3)}
+    words |= {edited(edited(w)) for w in list(words) for _ in range(6)} | {"x" * 10_000}
+    asked = {edited(w) for w in sorted(words)} | {"x" * 10_002, "x" * 10_003}
+    vocab = spark.createDataFrame([("title", w, 1) for w in words], "field string, term string, df long")
+    qt = spark.createDataFrame([(i, 0, w) for i, w in enumerate(sorted(asked))], "query_id long, pos int, term string")
+    got = {(sorted(asked)[r.query_id], r.term, r.edits) for r in FZ.expand(qt, vocab, max_expansions=None).collect()}
+    near = {(a, w, osa_distance(a, w, limit=2)) for a in asked for w in words}
+    assert got == {n for n in near if n[2] <= 2}
+    assert all(min(osa_distance(a, w), 3) == e for a, w, e in near if len(a) < 40 and len(w) < 40 and a[0] == "a")
+    assert ("x" * 10_002, "x" * 10_000, 2) in got and len(FZ.deletion_dictionary(vocab).where("length(term) = 10000").collect()) == 5
+
+
+def test_first_page_leaves_out_what_cannot_reach_it(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    index, queries = PS.collection_index(spark, root), PS.read_search_queries(spark, root)
+    terms = A.analyze_queries(queries)
+    whole = Q.ranked(Q.multi_field(index, terms, queries))
+    page = Q.first_page(index, terms, queries)
+    assert sorted((r.query_id, r["rank"], r.id, round(r.score, 6)) for r in page.collect()) == \
+        sorted((r.query_id, r["rank"], r.id, round(r.score, 6)) for r in whole.collect())
+    one_word = terms.groupBy("query_id").count().where("count = 1")
+    scored = Q.term_scores(index, terms.join(one_word, "query_id", "left_semi"), Q.MULTI_FIELDS).count()
+    kept = Q.page_scores(index, terms, queries).join(one_word, "query_id", "left_semi").count()
+    assert 0 < kept < scored / 2
+
+
 def test_query_string_finds_placeholder_token(spark, idx):
     q = spark.createDataFrame([(1, "N//A")], "query_id bigint, query_text string")
     hits = Q.query_string(idx, A.analyze_queries(q), q)
