@@ -4,8 +4,9 @@ ingest raw lines with strict validation.
 Lines are parsed with ``from_json`` into ``map<string, variant>``: the parser
 accepts NaN literals (so they can be reported as bad types rather than bad
 JSON) and the variant values keep their JSON types for the type checks.  All
-checks are JVM expressions; pairing an action with its document is a lag over
-the non-empty lines of each file (a file is bounded by its batch size).
+checks are JVM expressions.  An action is paired with the next non-empty line of its
+file by a window over blocks of lines, so a file of any size spreads over tasks; what
+stands at the borders of blocks is looked up separately.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from marquee.operators.documents import conform
 from marquee.operators.upsert import latest_per_key
 
 INDEX_NAME = "movies"
+BLOCK_LINES = 100_000
 ROOT_KEYS = S.DOCUMENT_FIELDS
 MEMBER_KEYS = ("id", "name")
 STRING_ARRAY_FIELDS = ("genres",) + S.NAME_FIELDS
@@ -140,19 +142,41 @@ def parse_object(line: Column) -> Column:
     return F.when((F.size(listed) == 1) & (F.size(held) == 1), listed[0])
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def _is_action(m: Column) -> Column:
+    return m.isNotNull() & (F.size(m) == 1) & F.coalesce(F.array_contains(F.map_keys(m), "index"), F.lit(False))
+
+
+def block_borders(nonempty: DataFrame, block_lines: int) -> DataFrame:
+    """(file_name, block, action_before, line_no_after, action_after): what stands before and
+    after each block, for files of more than one.  Only these lines are parsed."""
+    long_files = nonempty.where(F.col("line_no") >= block_lines).select("file_name").distinct()
+    line = F.struct("line_no", "line")
+    edges = (nonempty.join(long_files, "file_name", "left_semi").groupBy("file_name", "block")
+             .agg(F.min(line).alias("first"), F.max(line).alias("last")))
+    w = Window.partitionBy("file_name").orderBy("block")
+    around = edges.select("file_name", "block", F.lag("last").over(w).alias("before"), F.lead("first").over(w).alias("after"))
+    return around.select(
+        "file_name", "block", _is_action(parse_object(F.col("before.line"))).alias("action_before"),
+        F.col("after.line_no").alias("line_no_after"),
+        F.when(F.col("after").isNotNull(), _is_action(parse_object(F.col("after.line")))).alias("action_after"))
+
+
+def classify_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Adds to each non-empty line: ``m`` (parsed map or null), ``is_action``,
     ``prev_action`` (the previous non-empty line of the file is an action),
     ``next_line_no``/``next_is_action`` and ``doc_reason`` (first failing rule of a
     document line, null when it passes)."""
-    nonempty = lines.where(F.col("line") != "").withColumn("m", parse_object(F.col("line")))
-    is_action = (F.col("m").isNotNull() & (F.size("m") == 1)
-                 & F.coalesce(F.array_contains(F.map_keys("m"), "index"), F.lit(False)))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    c = (nonempty.withColumn("is_action", is_action)
-         .withColumn("prev_action", F.coalesce(F.lag("is_action").over(w), F.lit(False)))
+    nonempty = lines.where(F.col("line") != "").withColumn("block", F.floor(F.col("line_no") / block_lines))
+    w = Window.partitionBy("file_name", "block").orderBy("line_no")
+    c = (nonempty.withColumn("m", parse_object(F.col("line"))).withColumn("is_action", _is_action(F.col("m")))
+         .withColumn("prev_action", F.lag("is_action").over(w))
          .withColumn("next_line_no", F.lead("line_no").over(w))
-         .withColumn("next_is_action", F.lead("is_action").over(w)))
+         .withColumn("next_is_action", F.lead("is_action").over(w))
+         .join(block_borders(nonempty, block_lines), ["file_name", "block"], "left")
+         .withColumn("prev_action", F.coalesce("prev_action", "action_before", F.lit(False)))
+         .withColumn("next_line_no", F.coalesce("next_line_no", "line_no_after"))
+         .withColumn("next_is_action", F.coalesce("next_is_action", "action_after"))
+         .drop("block", "action_before", "line_no_after", "action_after"))
     mm = F.col("m")
     keys = F.map_keys(mm)
     unknown_root = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ROOT_KEYS]))) > 0
@@ -201,12 +225,13 @@ def coerce_document(m: Column) -> list[Column]:
     return cols
 
 
-def pair_documents(lines: DataFrame, index_name: str = INDEX_NAME) -> tuple[DataFrame, DataFrame]:
+def pair_documents(lines: DataFrame, index_name: str = INDEX_NAME,
+                   block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
     """Pair each action with the next non-empty line and validate the pair.
 
     Returns (valid, rejects): valid rows are (file_name, line_no, document
     columns...); rejects are (file_name, line_no, reason)."""
-    c = classify_lines(lines)
+    c = classify_lines(lines, block_lines)
     docs = c.where(~F.col("is_action")).select(
         F.col("file_name").alias("doc_file"), F.col("line_no").alias("doc_line_no"), F.col("m").alias("doc"),
         "doc_reason", "prev_action")

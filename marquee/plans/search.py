@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import analysis as A
 from marquee.operators import chain_comparison as CC
+from marquee.operators import completions as CO
 from marquee.operators import postings as PO
 from marquee.operators import search as Q
 from marquee.operators import suggestions as SU
@@ -199,6 +200,13 @@ def zero_hit_queries(spark: SparkSession, root: str) -> DataFrame:
     return queries.join(hits, "query_id", "left_anti").select("query_id", "query_text")
 
 
+def build_search_completions(spark: SparkSession, root: str) -> DataFrame:
+    """What to offer for whatever a user has typed so far: the most popular past requests that
+    found films."""
+    texts = CO.popular_texts(read_search_queries(spark, root), count_hits(spark, root))
+    return CO.complete(materialize(texts, run_folder(spark, "build_search_completions")))
+
+
 def did_you_mean(spark: SparkSession, root: str) -> DataFrame:
     """For each request without hits, the closest rewording that the collection's own words
     allow, and how many documents it finds (null and 0 where no word is close)."""

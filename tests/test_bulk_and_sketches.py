@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,19 @@ def test_document_json_round_trip(spark, root):
         parsed = json.loads(r.json)
         assert list(parsed) == list(BK.S.DOCUMENT_FIELDS)
         assert parsed == docs[r.id]
+
+
+def test_pairs_across_blocks_of_a_long_file(spark):
+    """Made-up lines with blanks, orphans and bad rows, in blocks of any size."""
+    action, document = '{"index": {"_index": "movies", "_id": "a"}}', '{"id": "a", "title": "x"}'
+    rng = random.Random(1)
+    rows = [(f, n, rng.choice([action, action, document, document, "", "", "{"])) for f in "fg" for n in range(1, 120)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+    def outcome(block_lines):
+        valid, rejects = BK.pair_documents(lines, block_lines=block_lines)
+        return (sorted((r.file_name, r.line_no) for r in valid.collect()),
+                sorted((r.file_name, r.line_no, r.reason) for r in rejects.collect()))
+
+    whole = outcome(1000)
+    assert len(whole[0]) > 10 and outcome(2) == whole and outcome(7) == whole
