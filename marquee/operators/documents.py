@@ -82,9 +82,9 @@ def _role_members(persons: Column, role: str) -> Column:
     return F.transform(kept, lambda p: F.struct(p["id"].alias("id"), p["name"].alias("name")))
 
 
-def shape_documents(staged: DataFrame) -> DataFrame:
+def shape_documents(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Aggregated rows (film columns + genres + persons) to documents of the strict
-    schema.  Members go to directors/actors/writers by exact role; the *_names
+    schema, followed by the columns ``keep`` as they are.  Members go to directors/actors/writers by exact role; the *_names
     lists run parallel to them."""
     persons = F.col("persons")
     cols = [
@@ -96,15 +96,16 @@ def shape_documents(staged: DataFrame) -> DataFrame:
     ]
     for role, field in S.ROLE_FIELDS.items():
         cols.append(_role_members(persons, role).alias(field))
-    out = staged.select(*cols)
+    out = staged.select(*cols, *keep)
     out = out.select("*", *[F.col(f)["name"].alias(f + "_names") for f in S.MEMBER_FIELDS])
-    return conform(out)
+    return conform(out, keep)
 
 
-def conform(docs: DataFrame) -> DataFrame:
-    """Cast to the declared document schema (names, order, types, metadata)."""
+def conform(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast to the declared document schema (names, order, types, metadata), followed by the
+    columns ``keep`` as they are."""
     return docs.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata)
-                         for f in S.DOCUMENT.fields])
+                         for f in S.DOCUMENT.fields], *keep)
 
 
 def stage_films(catalog: Catalog, films: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators import changes as CH
 from marquee.operators import documents as D
+from marquee.operators import history as H
 from marquee.session import materialize, new_run_id, run_folder
 from marquee.sources.store import DELETE, OP, UPSERT, CollectionStore
-from marquee.sources.tables import Catalog, read_catalog, read_catalogue_changes, table_path
+from marquee.sources.tables import Catalog, read_catalog, read_catalogue_changes, read_updates, table_path
 
 STATE_KEY = "last_change_id"
 
@@ -48,3 +49,14 @@ def apply_catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
     store = CollectionStore(spark, f"{folder}/collection")
     store.adopt(table_path(root, "movies_index"))
     return apply_changes(read_catalog(spark, root), read_catalogue_changes(spark, root), store, folder)
+
+
+def build_document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each film's document over the change exports and the change log, so that
+    ``history.as_of`` restores the index of any moment.  The history and the log rows that can't be
+    applied are written to the run's folder."""
+    folder = run_folder(spark, "build_document_history")
+    accepted, rejected = CH.split_log(read_catalogue_changes(spark, root))
+    rejected.write.parquet(f"{folder}/rejected_changes")
+    history = H.document_history(read_catalog(spark, root), read_updates(spark, root), accepted)
+    return materialize(history, f"{folder}/history")
