@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schema as S
 
@@ -90,6 +91,32 @@ def key_range_predicates(column: str, splits=HEX_SPLITS, quote: str = '"',
     return preds
 
 
+SAMPLED_KEYS = 10_000
+
+
+def balanced_predicates(spark: SparkSession, url: str, table: str, key: str, ranges: int,
+                        properties: dict | None = None, sample: str = "") -> list[str]:
+    """WHERE clauses splitting a table into about ``ranges`` parts of even size, however its keys
+    are spread.  They compare the key as it is, so an index on it serves them.
+
+    The borders come from at most ``SAMPLED_KEYS`` random keys, and the database itself puts them
+    in order, whatever its collation.  ``sample`` follows the table's name where keys are read,
+    e.g. ``TABLESAMPLE SYSTEM (1)``; without it all keys are."""
+    column, props = f'"{key}"', properties or {}
+    keys = spark.read.jdbc(url, f"(SELECT {column} FROM {table} {sample} WHERE {column} IS NOT NULL) k", properties=props)
+    drawn = sorted(r[0] for r in keys.orderBy(F.rand(7)).limit(SAMPLED_KEYS).select(F.col(key).cast("string")).collect())
+    borders = {drawn[len(drawn) * i // ranges] for i in range(1, ranges)} if drawn else set()
+    if not borders:
+        return [f"{column} IS NOT NULL", f"{column} IS NULL"]
+    literal = {b: "'" + b.replace("'", "''") + "'" for b in borders}
+    some = f"(SELECT DISTINCT {column} FROM {table} WHERE {column} IN ({', '.join(literal.values())}))"
+    placed = spark.read.jdbc(url, f'(SELECT a.{column}, COUNT(*) AS "place" FROM {some} a JOIN {some} b ON b.{column} <= a.{column} '
+                                  f"GROUP BY a.{column}) p", properties=props)
+    order = [literal[r[0]] for r in placed.select(F.col(key).cast("string"), "place").orderBy("place").collect()]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(order, order[1:])]
+    return [f"{column} < {order[0]}", *between, f"{column} >= {order[-1]}", f"{column} IS NULL"]
+
+
 JDBC_KEYS = {"film_work": "id", "genre": "id", "genre_film_work": "film_work_id", "person": "id",
              "person_film_work": "film_work_id"}
 CATALOG_DDL = {"film_work": S.FILM_WORK, "genre": S.GENRE, "genre_film_work": S.GENRE_FILM_WORK,
@@ -97,20 +124,25 @@ CATALOG_DDL = {"film_work": S.FILM_WORK, "genre": S.GENRE, "genre_film_work": S.
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, ddl: str, key: str,
-                    properties: dict | None = None, prefix: str = "", fetchsize: int = 100) -> DataFrame:
+                    properties: dict | None = None, prefix: str = "", fetchsize: int = 100,
+                    ranges: int | None = None, sample: str = "") -> DataFrame:
     """One catalogue table over JDBC, read in parallel by key ranges, cast to its
     declared schema.  Filters on the result (e.g. the sync cursor) are pushed
-    into the database query."""
+    into the database query.  With ``ranges`` the parts are of even size
+    (``balanced_predicates``); without, they go by the key's first character, which suits
+    key types that the database can't compare."""
     props = {"fetchsize": str(fetchsize), **(properties or {})}
-    df = spark.read.jdbc(url, prefix + table, predicates=key_range_predicates(key), properties=props)
+    parts = (key_range_predicates(key) if ranges is None
+             else balanced_predicates(spark, url, prefix + table, key, ranges, props, sample))
+    df = spark.read.jdbc(url, prefix + table, predicates=parts, properties=props)
     fields = [f.strip().split()[0] for f in ddl.split(",")]
     types = [f.strip().split()[1] for f in ddl.split(",")]
     return df.select(*[df[c].cast(t).alias(c) for c, t in zip(fields, types)])
 
 
 def read_catalog_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
-                      prefix: str = "", fetchsize: int = 100) -> Catalog:
+                      prefix: str = "", fetchsize: int = 100, ranges: int | None = None, sample: str = "") -> Catalog:
     """The five catalogue tables from a database (e.g. ``prefix='content.'``)."""
-    t = {name: read_jdbc_table(spark, url, name, ddl, JDBC_KEYS[name], properties, prefix, fetchsize)
+    t = {name: read_jdbc_table(spark, url, name, ddl, JDBC_KEYS[name], properties, prefix, fetchsize, ranges, sample)
          for name, ddl in CATALOG_DDL.items()}
     return Catalog(t["film_work"], t["genre"], t["genre_film_work"], t["person"], t["person_film_work"])

@@ -10,7 +10,8 @@ from marquee import schema as S
 from marquee.operators import documents as D
 from marquee.plans import bulk as PB
 from marquee.sources.store import CollectionStore
-from marquee.sources.tables import key_range_predicates, read_catalog, read_catalog_jdbc, table_path
+from marquee.sources.tables import (balanced_predicates, key_range_predicates, read_catalog, read_catalog_jdbc,
+                                    read_jdbc_table, table_path)
 from tests.compare import spark_rows
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -40,6 +41,21 @@ def test_key_ranges_are_disjoint_and_cover(spark):
     assert sum(hits) == df.count()
 
 
+def test_balanced_ranges_of_skewed_keys(spark):
+    """Made-up keys: most start alike, some are repeated, one has a quote."""
+    url = "jdbc:derby:memory:skewed;create=true"
+    keys = [f"aaaa-{i:04}" for i in range(900)] + ["b'c"] * 60 + ["Z", "é"]
+    rows = spark.createDataFrame([(k, "x") for k in keys], "id string, name string")
+    rows.write.option("createTableColumnTypes", "id VARCHAR(64), name VARCHAR(64)").jdbc(url, "genre", mode="overwrite", properties=DERBY)
+    read = read_jdbc_table(spark, url, "genre", S.GENRE, "id", DERBY, ranges=8)
+    assert sorted(r.id for r in read.collect()) == sorted(keys)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 2 * len(keys) / 8
+    assert not any("CAST" in p for p in balanced_predicates(spark, url, "genre", "id", 8, DERBY))
+    rows.limit(0).write.option("createTableColumnTypes", "id VARCHAR(64), name VARCHAR(64)").jdbc(url, "bare", mode="overwrite", properties=DERBY)
+    assert read_jdbc_table(spark, url, "bare", S.GENRE, "id", DERBY, ranges=8).count() == 0
+
+
 def test_strict_layout_is_enforced(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(table_path(root, "movies_index"))
