@@ -11,6 +11,7 @@ from marquee.plans import search as PS
 QUERIES = (
     "count_hits",
     "approx_hit_counts",
+    "bm25_term_scores",
 )
 
 
