@@ -12,6 +12,7 @@ QUERIES = (
     "count_hits",
     "approx_hit_counts",
     "bm25_term_scores",
+    "build_search_completions",
 )
 
 
