@@ -13,6 +13,7 @@ QUERIES = (
     "approx_hit_counts",
     "bm25_term_scores",
     "build_search_completions",
+    "compare_analyzer_chains",
 )
 
 
