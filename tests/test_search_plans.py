@@ -14,6 +14,7 @@ QUERIES = (
     "bm25_term_scores",
     "build_search_completions",
     "compare_analyzer_chains",
+    "did_you_mean",
 )
 
 
