@@ -15,6 +15,7 @@ QUERIES = (
     "build_search_completions",
     "compare_analyzer_chains",
     "did_you_mean",
+    "genre_facet_per_query",
 )
 
 
