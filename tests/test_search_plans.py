@@ -16,6 +16,7 @@ QUERIES = (
     "compare_analyzer_chains",
     "did_you_mean",
     "genre_facet_per_query",
+    "match_all_terms_title",
 )
 
 
