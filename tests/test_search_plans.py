@@ -17,6 +17,7 @@ QUERIES = (
     "did_you_mean",
     "genre_facet_per_query",
     "match_all_terms_title",
+    "multi_field_search",
 )
 
 
