@@ -18,6 +18,7 @@ QUERIES = (
     "genre_facet_per_query",
     "match_all_terms_title",
     "multi_field_search",
+    "nested_actor_all_terms",
 )
 
 
