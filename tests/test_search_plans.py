@@ -19,6 +19,7 @@ QUERIES = (
     "match_all_terms_title",
     "multi_field_search",
     "nested_actor_all_terms",
+    "nested_actor_search",
 )
 
 
