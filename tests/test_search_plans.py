@@ -20,6 +20,7 @@ QUERIES = (
     "multi_field_search",
     "nested_actor_all_terms",
     "nested_actor_search",
+    "first_page_hits",
 )
 
 
