@@ -21,6 +21,7 @@ QUERIES = (
     "nested_actor_all_terms",
     "nested_actor_search",
     "first_page_hits",
+    "search_results_with_source",
 )
 
 
