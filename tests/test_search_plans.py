@@ -22,6 +22,7 @@ QUERIES = (
     "nested_actor_search",
     "first_page_hits",
     "search_results_with_source",
+    "zero_hit_queries",
 )
 
 
