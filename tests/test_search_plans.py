@@ -23,6 +23,7 @@ QUERIES = (
     "first_page_hits",
     "search_results_with_source",
     "zero_hit_queries",
+    "fuzzy_multi_field_search",
 )
 
 
