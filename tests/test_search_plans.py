@@ -24,6 +24,7 @@ QUERIES = (
     "search_results_with_source",
     "zero_hit_queries",
     "fuzzy_multi_field_search",
+    "query_string_search",
 )
 
 
