@@ -25,6 +25,7 @@ QUERIES = (
     "zero_hit_queries",
     "fuzzy_multi_field_search",
     "query_string_search",
+    "match_title",
 )
 
 
