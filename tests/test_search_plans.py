@@ -7,6 +7,7 @@ import pytest
 
 from marquee import schema as S
 from marquee.plans import search as PS
+from marquee.streaming import jobs as J
 
 QUERIES = (
     "count_hits",
@@ -56,3 +57,18 @@ def test_hits_stay_where_they_are_found(spark, root, monkeypatch, name):
     plan = "\n".join(df._jdf.queryExecution().executedPlan().toString() for df in plans)
     assert "Exchange hashpartitioning(id#" in plan
     assert not re.search(r"Exchange hashpartitioning\((query_id|asked)#\w+, (pos#\w+, )?(field#\w+, )?id#", plan)
+
+
+def test_a_stream_answers_equal_requests_once(spark, root, scratch, monkeypatch):
+    asked, original = [], J.analyze_queries
+
+    def analyze(queries):
+        asked.append(queries.count())
+        return original(queries)
+
+    monkeypatch.setattr(J, "analyze_queries", analyze)
+    pages = J.stream_search(spark, f"{root}/search_queries.parquet", PS.collection_index(spark, root), f"{scratch}/pages",
+                            J.StreamSettings(f"{scratch}/checkpoint", max_files_per_trigger=100))
+    assert sum(asked) == 3
+    assert {tuple(r) for r in pages.select("query_id", "rank", "id").collect() if r[0] < 3} == {
+        (q, r, f) for q in (1, 2) for r, f in ((1, "f0"), (2, "f1"), (3, "f2"))}
