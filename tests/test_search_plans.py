@@ -6,6 +6,7 @@ import re
 import pytest
 
 from marquee import schema as S
+from marquee.operators.postings import build_postings
 from marquee.plans import search as PS
 from marquee.streaming import jobs as J
 
@@ -72,3 +73,8 @@ def test_a_stream_answers_equal_requests_once(spark, root, scratch, monkeypatch)
     assert sum(asked) == 3
     assert {tuple(r) for r in pages.select("query_id", "rank", "id").collect() if r[0] < 3} == {
         (q, r, f) for q in (1, 2) for r, f in ((1, "f0"), (2, "f1"), (3, "f2"))}
+
+
+def test_terms_are_counted_where_their_text_is(spark, root):
+    plan = build_postings(spark.read.parquet(f"{root}/movies_index.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
