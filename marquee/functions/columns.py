@@ -87,3 +87,20 @@ def empty_array(element: T.DataType) -> Column:
 
 def default_array(c: Column, element: T.DataType) -> Column:
     return F.coalesce(c, empty_array(element))
+
+
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+
+def pack_id(text: Column) -> Column:
+    """A text id as bytes for joins and grouping: lower-case UUIDs take half their space, which
+    no compression saves.  Any other text stays as it is behind a mark."""
+    return F.when(text.rlike(_UUID), F.concat(F.lit(b"\x01"), F.unhex(F.replace(text, F.lit("-"), F.lit(""))))).otherwise(
+        F.concat(F.lit(b"\x00"), text.cast("binary")))
+
+
+def unpack_id(packed: Column) -> Column:
+    """The text that ``pack_id`` was given."""
+    digits = F.lower(F.hex(packed))
+    uuid = F.concat_ws("-", *[F.substring(digits, at, n) for at, n in ((3, 8), (11, 4), (15, 4), (19, 4), (23, 12))])
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), uuid).otherwise(F.substring(packed, 2, 2**31 - 1).cast("string"))

@@ -1,8 +1,8 @@
 """Denormalize the catalogue into one nested search document per film.
 
 Plan shape: each many-to-many branch is aggregated to one row per film *before*
-it meets the root table, so a film never expands to genres x persons rows.  Both
-branches are restricted to the films being built with a semi join first, which
+it meets the root table, so a film never expands to genres x persons rows.  Unless most
+films are built, both branches are restricted to them with a semi join first, which
 keeps an incremental pass proportional to the changes.  All per-film work is
 `collect_set` + higher-order array functions, i.e. JVM-side expressions.
 """
@@ -28,43 +28,49 @@ def changed_films(films: DataFrame, cursor: Column | None = None) -> DataFrame:
     return films.where(F.col("modified").isNotNull() & (F.col("modified") > cur))
 
 
-def _restrict(links: DataFrame, ids: DataFrame | None) -> DataFrame:
-    if ids is None:
-        return links
-    return links.join(ids.select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
+def _links(links: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """``links`` by ``film``, the packed id, of the films in ``ids`` (None: all)."""
+    packed = links.withColumn("film", C.pack_id(F.col("film_work_id"))).drop("film_work_id")
+    return packed if ids is None else packed.join(ids.select(C.pack_id(F.col("id")).alias("film")), "film", "left_semi")
+
+
+def _with_branch(films: DataFrame, branch: DataFrame) -> DataFrame:
+    """``films`` with what ``branch`` has by ``film``."""
+    return films.withColumn("film", C.pack_id(F.col("id"))).join(branch, "film", "left").drop("film")
 
 
 def genres_by_film(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """(film_work_id, genres): distinct non-null genre names in binary order.
+    """(film, genres): distinct non-null genre names in binary order.
     Dangling links find no genre and add nothing; two ids with one name give one
     entry."""
-    links = _restrict(catalog.genre_film_work, ids)
+    links = _links(catalog.genre_film_work, ids)
     g = catalog.genre.select(F.col("id").alias("genre_id"), F.col("name"))
     return (links.join(g, "genre_id")
             .where(F.col("name").isNotNull())
-            .groupBy("film_work_id")
+            .groupBy("film")
             .agg(F.array_sort(F.collect_set("name")).alias("genres")))
 
 
 def credits_by_film(catalog: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """(film_work_id, persons): distinct credits (id, name, role, known), sorted by id,
+    """(film, persons): distinct credits (id, name, role, known), sorted by id,
     name, role (nulls first).  Names and roles are kept as they are; one person in two
     roles gives two entries.  Credits of missing persons stay, as not known, so that
     documents and rejects come from one read of the credits."""
-    links = _restrict(catalog.person_film_work, ids)
-    p = catalog.person.select(F.col("id").alias("person_id"), F.col("full_name"), F.lit(True).alias("known"))
+    links = _links(catalog.person_film_work, ids)
+    links = links.withColumn("person_id", C.pack_id(F.col("person_id")))
+    p = catalog.person.select(C.pack_id(F.col("id")).alias("person_id"), F.col("full_name"), F.lit(True).alias("known"))
     entry = F.struct(F.col("person_id").alias("id"), F.col("full_name").alias("name"), F.col("role"),
                      F.coalesce("known", F.lit(False)).alias("known"))
     return (links.join(p, "person_id", "left")
-            .groupBy("film_work_id")
-            .agg(F.array_sort(F.collect_set(entry)).alias("persons")))
+            .groupBy("film")
+            .agg(F.collect_set(entry).alias("persons"))
+            .withColumn("persons", F.array_sort(F.transform("persons", lambda e: e.withField("id", C.unpack_id(e["id"]))))))
 
 
 def film_genres(catalog: Catalog) -> DataFrame:
     """Every film row with its genre names, [] when it has none."""
     g = genres_by_film(catalog)
-    return (catalog.film_work.select("id")
-            .join(g.withColumnRenamed("film_work_id", "id"), "id", "left")
+    return (_with_branch(catalog.film_work.select("id"), g)
             .select("id", C.default_array(F.col("genres"), T.StringType()).alias("genres")))
 
 
@@ -72,8 +78,7 @@ def film_members(catalog: Catalog) -> DataFrame:
     """Every film row with its distinct credited people, [] when none."""
     m = credits_by_film(catalog)
     members = F.transform(F.filter("persons", lambda p: p["known"]), lambda p: F.struct(p["id"], p["name"], p["role"]))
-    return (catalog.film_work.select("id")
-            .join(m.withColumnRenamed("film_work_id", "id"), "id", "left")
+    return (_with_branch(catalog.film_work.select("id"), m)
             .select("id", C.default_array(members.cast(T.ArrayType(S.PERSON_ENTRY)), S.PERSON_ENTRY).alias("persons")))
 
 
@@ -108,16 +113,15 @@ def conform(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                          for f in S.DOCUMENT.fields], *keep)
 
 
-def stage_films(catalog: Catalog, films: DataFrame) -> DataFrame:
+def stage_films(catalog: Catalog, films: DataFrame, most: bool = False) -> DataFrame:
     """Join the aggregated branches to the selected films.  Adds ``reason``: null
-    for a loadable film, 'nan_rating' for one that must be rejected."""
-    ids = films.select("id")
-    g = genres_by_film(catalog, ids).withColumnRenamed("film_work_id", "id")
-    m = credits_by_film(catalog, ids).withColumnRenamed("film_work_id", "id")
+    for a loadable film, 'nan_rating' for one that must be rejected.  With ``most`` films
+    selected, looking for their links first would cost more than it saves."""
+    ids = None if most else films.select("id")
+    g, m = genres_by_film(catalog, ids), credits_by_film(catalog, ids)
     persons = C.default_array(F.col("persons"), S.CREDIT)
-    return (films.select(*S.FILM_COLUMNS)
-            .join(g, "id", "left")
-            .join(m, "id", "left")
+    keyed = films.select(*S.FILM_COLUMNS).withColumn("film", C.pack_id(F.col("id")))
+    return (keyed.join(g, "film", "left").join(m, "film", "left").drop("film")
             .withColumn("persons", persons)
             .withColumn("reason", F.when(F.isnan(F.col("rating")), F.lit("nan_rating"))))
 
@@ -133,7 +137,7 @@ def film_rejects_from_stage(staged: DataFrame) -> DataFrame:
 
 def build_documents(catalog: Catalog, cursor: Column | None = None) -> DataFrame:
     """Documents of every film changed after ``cursor`` (default: all dated films)."""
-    return documents_from_stage(stage_films(catalog, changed_films(catalog.film_work, cursor)))
+    return documents_from_stage(stage_films(catalog, changed_films(catalog.film_work, cursor), cursor is None))
 
 
 def person_rejects(staged: DataFrame) -> DataFrame:

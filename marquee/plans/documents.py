@@ -19,7 +19,7 @@ def build_movie_documents(spark: SparkSession, root: str, cursor=None) -> DataFr
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work, C.cursor_literal(cursor))
     out = run_folder(spark, "build_movie_documents")
-    staged = materialize(D.stage_films(catalog, films), f"{out}/staging")
+    staged = materialize(D.stage_films(catalog, films, cursor is None), f"{out}/staging")
     D.film_rejects_from_stage(staged).write.mode("errorifexists").parquet(f"{out}/rejects")
     return D.documents_from_stage(staged)
 
@@ -41,7 +41,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work)
     out = run_folder(spark, "quarantine_bad_rows")
-    staged = materialize(D.stage_films(catalog, films), f"{out}/staging")
+    staged = materialize(D.stage_films(catalog, films, most=True), f"{out}/staging")
     D.rejects(staged).write.parquet(f"{out}/rejects")
     D.documents_from_stage(staged).write.parquet(f"{out}/documents")
     return spark.read.parquet(f"{out}/rejects")
