@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
 from marquee.operators import documents as D
+from marquee.operators import index_reports as IR
 from marquee.sources.tables import read_catalog
 from tests.catalogue import write_catalogue
 
@@ -32,3 +33,10 @@ def test_packed_ids_keep_any_text(spark):
 
 def test_a_full_build_does_not_look_for_its_links_first(catalog):
     assert "LeftSemi" not in plan(D.build_documents(catalog))
+
+
+def test_filmographies_take_one_shuffle(catalog, spark, scratch):
+    docs = D.build_documents(catalog)
+    docs.write.parquet(f"{scratch}/documents")
+    films = IR.filmography(spark.read.parquet(f"{scratch}/documents"), catalog.person)
+    assert plan(films).count("Exchange hashpartitioning(person_id#") == 3  # to collect films, and for both sides of the names
