@@ -18,17 +18,20 @@ KEPT_ROLES = tuple(S.ROLE_FIELDS)
 def dangling_links(catalog: Catalog) -> DataFrame:
     """Link rows whose film, genre or person does not exist, per distinct
     (bridge, film, ref) with the number of input rows behind it."""
-    films = catalog.film_work.select(F.col("id").alias("__fid"), F.lit(True).alias("__film_ok"))
+    films = catalog.film_work.select(C.pack_id(F.col("id")).alias("__fid"), F.lit(True).alias("__film_ok"))
 
     def branch(links: DataFrame, ref_col: str, refs: DataFrame, bridge: str) -> DataFrame:
-        counted = links.groupBy("film_work_id", F.col(ref_col).alias("ref_id")).agg(F.count(F.lit(1)).alias("rows"))
-        r = refs.select(F.col("id").alias("__rid"), F.lit(True).alias("__ref_ok"))
+        # Dealt by film, links are counted and joined with the films in one shuffle.
+        packed = links.select(C.pack_id(F.col("film_work_id")).alias("film_work_id"), C.pack_id(F.col(ref_col)).alias("ref_id"))
+        counted = packed.repartition("film_work_id").groupBy("film_work_id", "ref_id").agg(F.count(F.lit(1)).alias("rows"))
+        r = refs.select(C.pack_id(F.col("id")).alias("__rid"), F.lit(True).alias("__ref_ok"))
         j = (counted.join(films, counted["film_work_id"] == films["__fid"], "left")
              .join(r, F.col("ref_id") == r["__rid"], "left"))
         missing = (F.when(F.col("__film_ok").isNull() & F.col("__ref_ok").isNull(), F.lit("both"))
                    .when(F.col("__film_ok").isNull(), F.lit("film"))
                    .when(F.col("__ref_ok").isNull(), F.lit("ref")))
-        return (j.select(F.lit(bridge).alias("bridge"), "film_work_id", "ref_id", missing.alias("missing"), "rows")
+        ids = [C.unpack_id(F.col(c)).alias(c) for c in ("film_work_id", "ref_id")]
+        return (j.select(F.lit(bridge).alias("bridge"), *ids, missing.alias("missing"), "rows")
                 .where(F.col("missing").isNotNull()))
 
     return (branch(catalog.genre_film_work, "genre_id", catalog.genre, "genre_film_work")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.operators import catalog_reports as CR
 from marquee.operators import documents as D
 from marquee.operators import index_reports as IR
 from marquee.sources.tables import read_catalog
@@ -40,3 +41,8 @@ def test_filmographies_take_one_shuffle(catalog, spark, scratch):
     docs.write.parquet(f"{scratch}/documents")
     films = IR.filmography(spark.read.parquet(f"{scratch}/documents"), catalog.person)
     assert plan(films).count("Exchange hashpartitioning(person_id#") == 3  # to collect films, and for both sides of the names
+
+
+def test_links_are_counted_and_checked_in_one_shuffle(catalog):
+    assert "Exchange hashpartitioning(film_work_id#" in plan(CR.dangling_links(catalog))
+    assert ", ref_id#" not in "".join(line for line in plan(CR.dangling_links(catalog)).splitlines() if "Exchange hash" in line)
