@@ -66,6 +66,15 @@ def read_bulk_files(lines: DataFrame) -> DataFrame:
     return actions.join(docs, "id")
 
 
+def read_file_pairs(texts: DataFrame) -> DataFrame:
+    """Like ``read_bulk_files``, from the whole text of each file (``value``): an action and its
+    document follow each other there, so no line has to look for its partner elsewhere."""
+    pairs = texts.select(F.explode(F.regexp_extract_all("value", F.lit(r"[^\n]+\n[^\n]+"), F.lit(0))).alias("pair"))
+    action = F.substring_index("pair", "\n", 1)
+    return pairs.select(F.get_json_object(action, "$.index._id").alias("id"), action.alias("action"),
+                        F.substring_index("pair", "\n", -1).alias("source"))
+
+
 # -- ingest -----------------------------------------------------------------
 
 def _type(v: Column) -> Column:

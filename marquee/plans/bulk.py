@@ -28,7 +28,7 @@ def bulk_export_ndjson(spark: SparkSession, root: str) -> DataFrame:
     BK.write_bulk_files(records, out)
     if not files.exists(spark, out):
         return records.limit(0)
-    return BK.read_bulk_files(spark.read.text(out))
+    return BK.read_file_pairs(spark.read.text(out, wholetext=True))
 
 
 def create_collection(spark: SparkSession, path: str) -> DataFrame:

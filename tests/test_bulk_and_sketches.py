@@ -45,6 +45,15 @@ def test_export_round_trip(spark, root, scratch):
         assert [m["id"] for m in d["actors"]] == [m.id for m in r.actors]
 
 
+def test_exported_pairs_are_read_without_a_shuffle(spark, scratch):
+    """The documents are made up for the test."""
+    rows = [(f"f{i}", f'{{"index":{{"_index":"movies","_id":"f{i}"}}}}', f'{{"id":"f{i}","title":"two\\nlines"}}') for i in range(250)]
+    BK.write_bulk_files(spark.createDataFrame(rows, "id string, action string, source string"), f"{scratch}/bulk")
+    pairs = BK.read_file_pairs(spark.read.text(f"{scratch}/bulk", wholetext=True))
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(rows)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ingest_pairs_and_later_files_win(spark):
     # Made-up bulk lines over two files.
     lines = [
