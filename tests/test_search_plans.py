@@ -6,6 +6,7 @@ import re
 import pytest
 
 from marquee import schema as S
+from marquee.operators import search as Q
 from marquee.operators.postings import build_postings
 from marquee.plans import search as PS
 from marquee.streaming import jobs as J
@@ -60,6 +61,26 @@ def test_hits_stay_where_they_are_found(spark, root, monkeypatch, name):
     assert not re.search(r"Exchange hashpartitioning\((query_id|asked)#\w+, (pos#\w+, )?(field#\w+, )?id#", plan)
 
 
+@pytest.mark.parametrize(("search", "module", "step"), [("query_string_search", Q, "weighted_terms")])
+def test_a_word_of_many_requests_is_looked_up_once(spark, root, scratch, monkeypatch, search, module, step):
+    """The requests are made up for the test."""
+    asked = [(1, "camp lake", None), (2, "lake camp", None), (3, "camp camp", None)]
+    spark.createDataFrame(asked, S.SEARCH_QUERIES).write.parquet(f"{scratch}/search_queries.parquet")
+    spark.read.parquet(f"{root}/movies_index.parquet").write.parquet(f"{scratch}/movies_index.parquet")
+    looked_up, original = [], getattr(module, step)
+
+    def kept(*args, **options):
+        terms = next(a for a in args if hasattr(a, "columns"))
+        looked_up.extend(r["term"] for r in terms.collect())
+        return original(*args, **options)
+
+    monkeypatch.setattr(module, step, kept)
+    scores = {(r["query_id"], r["id"]): r["score"] for r in getattr(PS, search)(spark, scratch).collect()}
+    assert looked_up.count("camp") <= 2 and looked_up.count("lake") <= 2  # as a term, and as a raw word
+    assert scores[1, "f0"] == pytest.approx(scores[2, "f0"])
+    assert {q for q, _ in scores} == {1, 2, 3}
+
+
 def test_a_stream_answers_equal_requests_once(spark, root, scratch, monkeypatch):
     asked, original = [], J.analyze_queries
 
