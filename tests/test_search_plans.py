@@ -6,6 +6,7 @@ import re
 import pytest
 
 from marquee import schema as S
+from marquee.operators import fuzzy as FZ
 from marquee.operators import search as Q
 from marquee.operators.postings import build_postings
 from marquee.plans import search as PS
@@ -61,7 +62,8 @@ def test_hits_stay_where_they_are_found(spark, root, monkeypatch, name):
     assert not re.search(r"Exchange hashpartitioning\((query_id|asked)#\w+, (pos#\w+, )?(field#\w+, )?id#", plan)
 
 
-@pytest.mark.parametrize(("search", "module", "step"), [("query_string_search", Q, "weighted_terms")])
+@pytest.mark.parametrize(("search", "module", "step"), [("fuzzy_multi_field_search", FZ, "expand"),
+                                                        ("query_string_search", Q, "weighted_terms")])
 def test_a_word_of_many_requests_is_looked_up_once(spark, root, scratch, monkeypatch, search, module, step):
     """The requests are made up for the test."""
     asked = [(1, "camp lake", None), (2, "lake camp", None), (3, "camp camp", None)]
