@@ -62,6 +62,19 @@ def test_hits_stay_where_they_are_found(spark, root, monkeypatch, name):
     assert not re.search(r"Exchange hashpartitioning\((query_id|asked)#\w+, (pos#\w+, )?(field#\w+, )?id#", plan)
 
 
+@pytest.mark.parametrize("name", ["genre_facet_per_query"])
+def test_counts_handed_on_do_not_grow_with_the_documents(spark, root, name):
+    plan = getattr(PS, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    counted, scored = plan.index("Coalesce "), plan.index("Exchange hashpartitioning(id#")
+    assert "HashAggregate(keys=[query_id#" in plan[:counted] and counted < scored
+
+
+def test_parts_of_documents_share_tasks(spark):
+    hits = spark.range(100).withColumnRenamed("id", "query_id").repartition(40)
+    together = Q.in_fewer_tasks(hits)
+    assert together.rdd.getNumPartitions() == 8 and together.count() == 100
+
+
 @pytest.mark.parametrize(("search", "module", "step"), [("fuzzy_multi_field_search", FZ, "expand"),
                                                         ("query_string_search", Q, "weighted_terms")])
 def test_a_word_of_many_requests_is_looked_up_once(spark, root, scratch, monkeypatch, search, module, step):
