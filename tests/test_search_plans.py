@@ -62,7 +62,7 @@ def test_hits_stay_where_they_are_found(spark, root, monkeypatch, name):
     assert not re.search(r"Exchange hashpartitioning\((query_id|asked)#\w+, (pos#\w+, )?(field#\w+, )?id#", plan)
 
 
-@pytest.mark.parametrize("name", ["count_hits", "genre_facet_per_query"])
+@pytest.mark.parametrize("name", ["count_hits", "genre_facet_per_query", "zero_hit_queries"])
 def test_counts_handed_on_do_not_grow_with_the_documents(spark, root, name):
     plan = getattr(PS, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
     counted, scored = plan.index("Coalesce "), plan.index("Exchange hashpartitioning(id#")
