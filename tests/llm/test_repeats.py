@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.llm.queries import repeated_passages
 from marquee.llm.repeats import cut_and_count, remove_repeats, suffix_ranks
 
 
@@ -66,3 +67,12 @@ def test_odd_tables(spark, documents):
     twice = "0123456789" * 2 + "x"
     rows = remove_repeats(documents([(1, twice), (1, twice), (None, "y" + twice)]), 20, first_stays=False).collect()
     assert sorted(bytes(r.kept) for r in rows) == [b"", b"", b"y"]
+
+
+def test_the_remaining_text_is_returned(spark, scratch):
+    """The texts are made up for the test."""
+    notice = "".join(f"{i:04}" for i in range(100))
+    rows = [(1, "before " + notice + " after"), (2, notice), (3, "alone"), (4, None), (5, "é" + notice[:399])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    left = {r["doc_id"]: (r["n_removed"], r["text"]) for r in repeated_passages(spark, scratch).collect()}
+    assert left == {1: (400, "before  after"), 2: (400, ""), 3: (0, "alone"), 4: (0, ""), 5: (0, rows[4][1])}
