@@ -35,9 +35,9 @@ def apply_changes(catalog: Catalog, log: DataFrame, store: CollectionStore, fold
     before = CH.replay(catalog, accepted.where(F.col("change_id") <= done)) if done else catalog
     after = CH.replay(catalog, accepted)
     touched = materialize(CH.touched_films(before, new), folder)
-    staged = materialize(D.stage_films(after, after.film_work.join(touched, "id", "left_semi")), folder)
+    staged = materialize(D.judged_documents(D.stage_films(after, after.film_work.join(touched, "id", "left_semi"))), folder)
     D.rejects(staged).write.parquet(f"{folder}/rejects")
-    documents = D.documents_from_stage(staged).withColumn(OP, F.lit(UPSERT))
+    documents = D.accepted(staged).withColumn(OP, F.lit(UPSERT))
     gone = CH.deleted_films(new).withColumn(OP, F.lit(DELETE))
     store.apply_changes(documents.unionByName(gone, allowMissingColumns=True), str(last), state_key=STATE_KEY)
     return store.current()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions import columns as C
 from marquee.operators import documents as D
+from marquee.plans.sync import load_judged
 from marquee.session import materialize, run_folder
+from marquee.sources.store import CollectionStore
 from marquee.sources.tables import read_catalog
 
 
@@ -19,7 +21,7 @@ def build_movie_documents(spark: SparkSession, root: str, cursor=None) -> DataFr
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work, C.cursor_literal(cursor))
     out = run_folder(spark, "build_movie_documents")
-    staged = materialize(D.stage_films(catalog, films, cursor is None), f"{out}/staging")
+    staged = materialize(D.stage_films(catalog, films, cursor is None), f"{out}/staging", "zstd")
     D.film_rejects_from_stage(staged).write.mode("errorifexists").parquet(f"{out}/rejects")
     return D.documents_from_stage(staged)
 
@@ -41,7 +43,6 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_catalog(spark, root)
     films = D.changed_films(catalog.film_work)
     out = run_folder(spark, "quarantine_bad_rows")
-    staged = materialize(D.stage_films(catalog, films, most=True), f"{out}/staging")
-    D.rejects(staged).write.parquet(f"{out}/rejects")
-    D.documents_from_stage(staged).write.parquet(f"{out}/documents")
-    return spark.read.parquet(f"{out}/rejects")
+    store = CollectionStore(spark, f"{out}/documents")
+    load_judged(D.judged_documents(D.stage_films(catalog, films, most=True)), store, C.MIN_CURSOR_TEXT, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects").select("id", "stage", "reason", "ref")

@@ -3,12 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import schema as S
 from marquee.functions import columns as C
 from marquee.operators import catalog_reports as CR
+from marquee.operators import changes as CH
 from marquee.operators import documents as D
+from marquee.operators import history as H
 from marquee.operators import index_reports as IR
-from marquee.sources.tables import read_catalog
-from tests.catalogue import write_catalogue
+from marquee.operators import postings as PO
+from marquee.plans import documents as PD
+from marquee.plans import sync as PS
+from marquee.sources.tables import read_catalog, table_path
+from tests.catalogue import FILMS, write_catalogue
 
 
 @pytest.fixture()
@@ -46,3 +52,39 @@ def test_filmographies_take_one_shuffle(catalog, spark, scratch):
 def test_links_are_counted_and_checked_in_one_shuffle(catalog):
     assert "Exchange hashpartitioning(film_work_id#" in plan(CR.dangling_links(catalog))
     assert ", ref_id#" not in "".join(line for line in plan(CR.dangling_links(catalog)).splitlines() if "Exchange hash" in line)
+
+
+@pytest.fixture()
+def root(spark, scratch):
+    """The catalogue with one export of its first film.  The rows are made up."""
+    write_catalogue(spark, scratch)
+    spark.createDataFrame([(*FILMS[0], FILMS[0][6])], S.FILM_WORK_UPDATES).write.parquet(table_path(scratch, "film_work_updates"))
+    return scratch
+
+
+def fail_if_staged(*_):
+    pytest.fail("documents are written to a staging folder first")
+
+
+@pytest.mark.parametrize("job", [
+    PS.full_refresh_sync,
+    PS.incremental_sync,
+    PS.sync_run_metrics,
+    PS.resync_given_films,
+    PS.upsert_film_updates,
+    PD.quarantine_bad_rows,
+])
+def test_documents_are_written_once(spark, root, monkeypatch, job):
+    for plans in (PS, PD):
+        monkeypatch.setattr(plans, "materialize", fail_if_staged)
+    assert job(spark, root).count() > 0
+
+
+def test_rejected_films_keep_their_old_document(spark, root):
+    catalog = read_catalog(spark, root)
+    films = catalog.film_work.withColumn("rating", F.when(F.col("id") == "f1", float("nan")).otherwise(F.col("rating")))
+    store = PS.CollectionStore(spark, f"{root}/collection")
+    store.commit(D.build_documents(catalog), "full")
+    got = PS.load_films(catalog.with_films(films), films, None, store, None, f"{root}/rejects")
+    assert (got.built, got.rejected, got.documents.count()) == (4, 1, 4)
+    assert {r.id: r.imdb_rating for r in got.index.collect()}["f1"] == 8.6
