@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from marquee.functions import columns as C
 from marquee.operators import postings as PO
 from marquee.operators.search import SearchIndex
 from marquee.plans.search import write_postings
-from marquee.session import new_run_id
+from marquee.session import materialize, new_run_id
 from marquee.sources import files
 
 SEGMENT = "first bigint, last bigint, folder string, postings bigint"
@@ -26,6 +27,11 @@ def _summed(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """``rows`` with packed ids: most of what a shuffled posting takes is its id."""
+    return rows.withColumn("id", C.pack_id(F.col("id")))
+
+
 class SegmentedIndex:
     """``base``, an index that stays as it is, and the segments under ``path``.  One writer at
     a time is assumed."""
@@ -55,8 +61,9 @@ class SegmentedIndex:
         every = reduce(DataFrame.union, parts if base is None else [base.select(*PO.POSTING_COLUMNS, F.lit(0).alias("at")), *parts])
         if not segments:
             return every.drop("at")
-        replaced = reduce(DataFrame.union, self._read(segments, "replaced")).groupBy("id").agg(F.max("at").alias("since"))
-        return every.join(replaced, "id", "left").where("since IS NULL OR at >= since").select(*PO.POSTING_COLUMNS)
+        replaced = _packed(reduce(DataFrame.union, self._read(segments, "replaced"))).groupBy("id").agg(F.max("at").alias("since"))
+        live = _packed(every).join(replaced, "id", "left").where("since IS NULL OR at >= since")
+        return live.withColumn("id", C.unpack_id(F.col("id"))).select(*PO.POSTING_COLUMNS)
 
     def index(self) -> SearchIndex:
         """The whole index now.  The dictionary for fuzzy search is left to be built from its
@@ -80,7 +87,8 @@ class SegmentedIndex:
         ids.distinct().write.parquet(f"{folder}/replaced")
         write_postings(docs, folder)
         new = self._read_postings(folder)
-        gone = before.postings.join(self.spark.read.parquet(f"{folder}/replaced"), "id", "left_semi")
+        replaced = self.spark.read.parquet(f"{folder}/replaced")
+        gone = materialize(_packed(before.postings).join(_packed(replaced), "id", "left_semi"), f"{folder}/gone", "zstd")
         for table, counts, keys in (("terms", PO.term_stats, ["field", "term"]), ("fields", PO.field_totals, ["field"])):
             less = counts(gone)
             less = less.select(*keys, *[(-F.col(c)).alias(c) for c in less.columns if c not in keys])

@@ -95,3 +95,11 @@ def test_cycles_read_the_links_once(spark, root, monkeypatch):
     monkeypatch.setattr(D, "stage_films", lambda *a, **k: calls.append(1) or stage(*a, **k))
     assert PS.run_sync_cycles(spark, root).count() == 4
     assert len(calls) == 1
+
+
+def test_field_totals_shuffle_no_ids(spark):
+    rows = [("title", "a", "d1", None, 2, 3), ("title", "b", "d1", None, 1, 3), ("title", "a", "d2", None, 3, 3), ("title", "a", "d3", None, 1, 1),
+            ("actors.name", "a", "d1", 0, 1, 1), ("actors.name", "a", "d1", 1, 1, 1), ("genres", "x", "d1", None, 1, 1), ("genres", "y", "d1", None, 1, 1)]
+    totals = PO.field_totals(spark.createDataFrame(rows, "field string, term string, id string, elem int, tf int, dl int"))
+    assert {tuple(r) for r in totals.collect()} == {("title", 3, 7), ("actors.name", 2, 2), ("genres", 1, 1)}
+    assert "elem" not in "".join(line for line in plan(totals).splitlines() if "Exchange" in line)
