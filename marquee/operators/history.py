@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schema as S
+from marquee.functions import columns as C
 from marquee.operators import changes as CH
 from marquee.operators import documents as D
 from marquee.sources.tables import Catalog
@@ -60,9 +61,9 @@ def overlapping(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 
 def _held(moments: DataFrame, rows: DataFrame, value: str, name: str) -> DataFrame:
-    """(id, at, name): the sorted distinct values that held at each of a film's moments."""
+    """(id, at, name): the distinct values that held at each of a film's moments."""
     now = moments.join(rows, "id").where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until")))
-    return now.groupBy("id", "at").agg(F.array_sort(F.collect_set(value)).alias(name))
+    return now.groupBy("id", "at").agg(F.collect_set(value).alias(name))
 
 
 def document_spans(states: DataFrame) -> DataFrame:
@@ -78,10 +79,18 @@ def document_spans(states: DataFrame) -> DataFrame:
                         F.when(F.col("next") < END, F.timestamp_micros("next")).alias("valid_to"))
 
 
+def _packed(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.withColumns({c: C.pack_id(F.col(c)) for c in ids})
+
+
 def document_history(catalog: Catalog, updates: DataFrame, log: DataFrame) -> DataFrame:
     """One row for each document and unbroken span in which it stayed the same; null bounds
     are open.  ``catalog`` is the catalogue as dumped, ``updates`` the film rows exported since,
-    and ``log`` the accepted changes of the other tables."""
+    and ``log`` the accepted changes of the other tables.  Links are shuffled several times, so
+    ids are packed until the documents are made."""
+    catalog = Catalog(_packed(catalog.film_work, "id"), catalog.genre, _packed(catalog.genre_film_work, "film_work_id"),
+                      _packed(catalog.person, "id"), _packed(catalog.person_film_work, "film_work_id", "person_id"))
+    updates, log = _packed(updates, "id"), _packed(log, "film_work_id", "person_id")
     credit = {c: c for c in ("film_work_id", "person_id", "role")}
     link = {c: c for c in ("film_work_id", "genre_id")}
     people = table_periods(catalog.person, log, "person", {"id": "person_id"}, "full_name").withColumnRenamed("id", "person_id")
@@ -101,7 +110,8 @@ def document_history(catalog: Catalog, updates: DataFrame, log: DataFrame) -> Da
     states = moments.join(dated, "id").where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until"))).drop("since", "until")
     whole = (states.join(_held(moments, members, "member", "persons"), ["id", "at"], "left")
              .join(_held(moments, named, "genre", "genres"), ["id", "at"], "left")
-             .withColumn("persons", F.coalesce("persons", F.array())))
+             .withColumns({"id": C.unpack_id(F.col("id")), "genres": F.array_sort("genres"), "persons": F.array_sort(F.transform(
+                 F.coalesce("persons", F.array()), lambda m: m.withField("id", C.unpack_id(m["id"]))))}))
     return document_spans(D.shape_documents(whole, ("at", "next")))
 
 

@@ -103,3 +103,9 @@ def test_field_totals_shuffle_no_ids(spark):
     totals = PO.field_totals(spark.createDataFrame(rows, "field string, term string, id string, elem int, tf int, dl int"))
     assert {tuple(r) for r in totals.collect()} == {("title", 3, 7), ("actors.name", 2, 2), ("genres", 1, 1)}
     assert "elem" not in "".join(line for line in plan(totals).splitlines() if "Exchange" in line)
+
+
+def test_history_shuffles_packed_ids(catalog, spark):
+    log = spark.createDataFrame([], S.CATALOGUE_CHANGES)
+    history = H.document_history(catalog, spark.createDataFrame([], S.FILM_WORK_UPDATES), CH.split_log(log)[0])
+    assert "unhex" in plan(history)
