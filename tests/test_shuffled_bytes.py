@@ -109,3 +109,13 @@ def test_history_shuffles_packed_ids(catalog, spark):
     log = spark.createDataFrame([], S.CATALOGUE_CHANGES)
     history = H.document_history(catalog, spark.createDataFrame([], S.FILM_WORK_UPDATES), CH.split_log(log)[0])
     assert "unhex" in plan(history)
+
+
+def test_documents_are_compared_by_digests(spark):
+    def document(**changed):
+        return spark.createDataFrame([("f1", 5.0, [], "One", "", [], [], [], [], [], [])], S.DOCUMENT).withColumns(changed)
+
+    texts = F.array().cast("array<string>")
+    diff = IR.document_diff(document(title=F.lit("Two"), genres=F.array(F.lit(None).cast("string")), actors_names=texts), document())
+    assert [tuple(r) for r in diff.collect()] == [("f1", "changed", ["genres", "title"])]
+    assert "sha2" in plan(diff)
